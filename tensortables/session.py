@@ -87,3 +87,15 @@ def read_table(spark: SparkSession, base: str, name: str):
     """Read one named Parquet table of a table folder (and ship the package)."""
     ship_package(spark)
     return spark.read.parquet(table_path(base, name))
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` to a new Parquet folder under the checkpoint root and read it back.
+
+    Unlike ``DataFrame.checkpoint``, the result's plan is a plain file scan with no
+    memory of the plan that produced it, so iterative jobs keep constant-size plans.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

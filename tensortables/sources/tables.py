@@ -79,3 +79,51 @@ def read_current(spark: SparkSession, location: str) -> DataFrame:
     if current is None:
         raise FileNotFoundError(f"no completed table at {location}")
     return spark.read.parquet(current)
+
+
+BATCH_PREFIX = "_b-"
+
+
+def _batch_dirs(spark: SparkSession, location: str) -> dict[int, str]:
+    """Completed batch folders of an appended table, one per batch id (latest attempt)."""
+    fs, p = _fs(spark, location)
+    if not fs.exists(p):
+        return {}
+    found: dict[int, str] = {}
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not (status.isDirectory() and name.startswith(BATCH_PREFIX)):
+            continue
+        full = f"{location.rstrip('/')}/{name}"
+        if not is_complete(spark, full):
+            continue
+        batch_id = int(name[len(BATCH_PREFIX):].split("-")[0])
+        if batch_id not in found or full > found[batch_id]:
+            found[batch_id] = full
+    return found
+
+
+def write_batch(df: DataFrame, location: str, batch_id: int) -> str | None:
+    """Append one stream micro-batch exactly once: a completed batch is never written again.
+
+    A replayed batch whose earlier attempt did not complete is written under a
+    new attempt folder; readers take the latest completed attempt per batch.
+    """
+    spark = df.sparkSession
+    if batch_id in _batch_dirs(spark, location):
+        return None
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    target = f"{location.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}-{stamp}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(target)
+    return target
+
+
+def read_batches(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """All completed micro-batches of an appended table."""
+    dirs = [d for _, d in sorted(_batch_dirs(spark, location).items())]
+    if not dirs:
+        if schema is None:
+            raise FileNotFoundError(f"no completed batches at {location}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*dirs)
