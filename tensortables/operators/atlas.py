@@ -165,3 +165,15 @@ def atlas_tiles(mosaic: DataFrame, canvas_width: int, canvas_height: int, side:
     return rows.groupBy("tx", "ty").applyInPandas(
         _tile_painter(side), "tx int, ty int, width int, height int, file_name string, png binary"
     )
+
+
+# Reference SQL (DuckDB) over generated_samples: stand-in points, margin 256.
+ATLAS_LAYOUT_SQL = """
+WITH p AS (SELECT sample_id, activation[1]::DOUBLE AS px, activation[2]::DOUBLE AS py FROM generated_samples
+           WHERE activation IS NOT NULL AND NOT coalesce(list_bool_or(list_transform(activation, lambda v: isnan(v))), false)),
+q AS (SELECT sample_id, round_even(px * 400, 0)::BIGINT AS x, round_even(py * 400, 0)::BIGINT AS y FROM p)
+SELECT sample_id, (x - min(x) OVER ())::INT AS x, (y - min(y) OVER ())::INT AS y,
+       (max(x) OVER () - min(x) OVER () + 256)::INT AS canvas_width,
+       (max(y) OVER () - min(y) OVER () + 256)::INT AS canvas_height
+FROM q
+"""

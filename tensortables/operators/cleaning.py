@@ -87,3 +87,39 @@ def identical_files(files: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list("path")).alias("paths"),
     )
     return groups.select("first_path", "n_files", "length", "paths")
+
+
+# Reference SQL (DuckDB) over the image_files table, with the default needle.
+FILE_ARTIST_KEY_SQL = """
+WITH f AS (SELECT path, regexp_extract(path, '[^/]*$') AS file_name FROM image_files)
+SELECT path, file_name, nullif(regexp_extract(file_name, '(?s)^(.*)_[0-9]', 1), '') AS artist_key
+FROM f WHERE NOT (starts_with(file_name, '_') OR starts_with(file_name, '.'))
+"""
+
+DISTINCT_ARTIST_KEYS_SQL = f"""
+WITH k AS ({FILE_ARTIST_KEY_SQL})
+SELECT artist_key, min(path) AS first_path, count(*) AS n_files FROM k WHERE artist_key IS NOT NULL GROUP BY artist_key
+"""
+
+KEYS_MATCHING_NEEDLE_SQL = f"""
+SELECT * FROM ({DISTINCT_ARTIST_KEYS_SQL}) WHERE contains(artist_key, 'Albrecht')
+"""
+
+DROP_DUPLICATE_ARTIST_SQL = f"""
+WITH k AS ({FILE_ARTIST_KEY_SQL}),
+m AS ({KEYS_MATCHING_NEEDLE_SQL}),
+l AS (SELECT arg_min(artist_key, first_path) AS loser FROM m HAVING count(*) = 2)
+SELECT path, artist_key, coalesce(artist_key = (SELECT loser FROM l), false) AS removed FROM k
+"""
+
+FIND_IDENTICAL_FILES_SQL = """
+WITH f AS (SELECT path, length, content, regexp_extract(path, '[^/]*$') AS file_name FROM image_files),
+v AS (SELECT * FROM f WHERE NOT (starts_with(file_name, '_') OR starts_with(file_name, '.')) AND length > 0)
+SELECT min(path) AS first_path, count(*) AS n_files, min(length) AS length, list_sort(list(path)) AS paths
+FROM v GROUP BY content HAVING count(*) >= 2
+"""
+
+LIST_IMAGE_FILES_SQL = """
+WITH f AS (SELECT path, length, regexp_extract(path, '[^/]*$') AS file_name FROM image_files)
+SELECT path, file_name, length FROM f WHERE NOT (starts_with(file_name, '_') OR starts_with(file_name, '.'))
+"""

@@ -85,3 +85,37 @@ def resume_points(checkpoints: DataFrame, reset_lr: bool = False, base_lr: float
         F.col("s.bad_epochs").alias("bad_epochs"),
         F.col("s.model_state").alias("model_state"),
     )
+
+
+# Reference SQL (DuckDB) over the epoch_log and checkpoints tables.
+EPOCH_HISTORY_SQL = """
+SELECT run_id, epoch, loss, lr, epoch_seconds, running_seconds, logged_at, worker FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, epoch
+      ORDER BY logged_at DESC, running_seconds DESC, epoch_seconds DESC, lr DESC, loss DESC, worker DESC) AS rn
+  FROM epoch_log) WHERE rn = 1
+"""
+
+TRAINING_RUN_SUMMARY_SQL = f"""
+WITH h AS ({EPOCH_HISTORY_SQL}),
+f AS (SELECT *, lag(lr) OVER (PARTITION BY run_id ORDER BY epoch) AS prev_lr FROM h)
+SELECT run_id, count(*) AS n_epochs, max(epoch) AS last_epoch,
+       (list(loss ORDER BY epoch DESC))[1] AS final_loss, (list(lr ORDER BY epoch DESC))[1] AS final_lr,
+       min(CASE WHEN isnan(loss) THEN NULL ELSE loss END) AS best_loss,
+       count(*) FILTER (WHERE lr < prev_lr) AS lr_drops, sum(epoch_seconds) AS total_seconds,
+       coalesce(bool_or(isnan(loss)), false) AS diverged
+FROM f GROUP BY run_id
+"""
+
+RUN_RESTARTS_SQL = """
+WITH c AS (SELECT *, lag(epoch) OVER (PARTITION BY run_id ORDER BY saved_at, checkpoint_id) AS prev FROM checkpoints)
+SELECT run_id, count(*) AS n_checkpoints, count(*) FILTER (WHERE epoch <= prev) AS restarts,
+       (list(epoch ORDER BY saved_at DESC, checkpoint_id DESC))[1] AS last_epoch,
+       min(saved_at) AS first_saved_at, max(saved_at) AS last_saved_at
+FROM c GROUP BY run_id
+"""
+
+RESUME_TRAINING_SQL = """
+SELECT run_id, checkpoint_id, epoch + 1 AS next_epoch, coalesce(lr, 0.001) AS lr, best_loss, bad_epochs, model_state FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY saved_at DESC, checkpoint_id DESC) AS rn
+  FROM checkpoints WHERE model_state IS NOT NULL) WHERE rn = 1
+"""

@@ -103,3 +103,41 @@ def dedupe_reruns(tensors: DataFrame) -> DataFrame:
     kept = keyed.select(F.col("kept.tensor_id").alias("tensor_id"), "origin", F.col("kept.written_at").alias("written_at"))
     orphans = tensors.where(F.col("origin").isNull()).select("tensor_id", "origin", "written_at")
     return kept.unionByName(orphans)
+
+
+# Reference SQL (DuckDB) over the train_tensors table (side 16).
+DEDUPE_TENSOR_RERUNS_SQL = """
+SELECT tensor_id, origin, written_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY origin ORDER BY written_at DESC, tensor_id DESC) AS rn
+  FROM train_tensors WHERE origin IS NOT NULL) WHERE rn = 1
+UNION ALL
+SELECT tensor_id, origin, written_at FROM train_tensors WHERE origin IS NULL
+"""
+
+TENSOR_QUALITY_REPORT_SQL = """
+WITH r AS (
+  SELECT CASE
+    WHEN image IS NULL OR image.data IS NULL THEN 'null_image'
+    WHEN coalesce(NOT (image.height = 16 AND image.width = 16 AND image.channels = 3
+                       AND len(image.data) = image.height * image.width * image.channels), true) THEN 'bad_shape'
+    WHEN coalesce(list_bool_or(list_transform(image.data, lambda v: isnan(v) OR isinf(v))), false) THEN 'non_finite'
+    WHEN coalesce(list_bool_or(list_transform(image.data, lambda v: v < -1 OR v > 1)), false) THEN 'out_of_range'
+    ELSE 'ok' END AS reason
+  FROM train_tensors),
+reasons AS (SELECT * FROM (VALUES ('null_image'), ('bad_shape'), ('non_finite'), ('out_of_range'), ('ok')) t(reason))
+SELECT reasons.reason, count(r.reason) AS n_rows FROM reasons LEFT JOIN r ON r.reason = reasons.reason GROUP BY reasons.reason
+"""
+
+DENORMALIZE_TENSORS_SQL = """
+SELECT tensor_id,
+       list_transform(image.data, lambda v: CASE WHEN isnan(v) THEN v
+                                            ELSE least(greatest((v::DOUBLE + 1) / 2, 0), 1)::FLOAT END) AS data01
+FROM train_tensors WHERE image IS NOT NULL AND image.data IS NOT NULL
+"""
+
+TRANSPOSE_LAYOUT_SQL = """
+WITH t AS (SELECT tensor_id, image.height AS h, image.width AS w, image.channels AS c, image.data AS d
+           FROM train_tensors WHERE image IS NOT NULL AND image.data IS NOT NULL
+             AND len(image.data) = image.height * image.width * image.channels)
+SELECT tensor_id, list_transform(range(0, len(d)), lambda j: d[((j % (h * w)) * c + j // (h * w)) + 1]) AS out FROM t
+"""
