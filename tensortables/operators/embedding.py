@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from ..functions import noise
 from ..session import checkpoint_root, materialize
@@ -32,7 +33,7 @@ CURVE_A = 1.576943460405378
 CURVE_B = 0.8950608781227859
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(ArrayType(DoubleType()))
 def _fuzzy_weights(dists: pd.Series) -> pd.Series:
     out = []
     for d in dists:
