@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from ..functions import arrow
 from ..functions.schedules import COSINE_OFFSET, DEFAULT_STEPS, LINEAR_RANGE
 from .models import N_BUCKETS, affine_params
+from .partitioning import spread
 
 FRAME_SCHEMA = "sample_id bigint, t int, frame array<float>, activation array<float>"
 
@@ -80,6 +81,9 @@ def _sampler(steps: int, kind: str, keep: tuple[int, ...], hook: int | None):
                 gens = [np.random.Generator(np.random.Philox(key=int(seeds[i]) & ((1 << 64) - 1))) for i in rows]
                 x = np.stack([g.standard_normal(h * w * 3) for g in gens])
                 act_rows = None
+                n_el = h * w * 3
+                chunk = max(1, min(100, (1 << 20) // n_el))
+                z_block, z_at = None, 0
                 for t in range(steps - 1, -1, -1):
                     k = min(N_BUCKETS - 1, (N_BUCKETS * t) // steps)
                     if hook is not None and t == hook:
@@ -87,8 +91,12 @@ def _sampler(steps: int, kind: str, keep: tuple[int, ...], hook: int | None):
                     eps_hat = a[:, k:k + 1] * x + b[:, k:k + 1]
                     mu = (x - coef[t] * eps_hat) * inv[t]
                     if t > 0:
-                        z = np.stack([g.standard_normal(h * w * 3) for g in gens])
-                        x = mu + np.sqrt(beta[t]) * z
+                        if z_block is None or z_at == z_block.shape[1]:
+                            take = min(chunk, t)
+                            z_block = np.stack([g.standard_normal((take, n_el)) for g in gens])
+                            z_at = 0
+                        x = mu + np.sqrt(beta[t]) * z_block[:, z_at]
+                        z_at += 1
                     else:
                         x = mu
                     if t in keep_set:
@@ -133,7 +141,8 @@ def sample(requests: DataFrame, model_weights: DataFrame, keep_steps: tuple[int,
     given (or on a frame-less row at ``hook_step`` when no frame is kept).
     """
     models = model_rows(model_weights)
-    joined = requests.select("sample_id", "model_id", "seed", "height", "width").join(F.broadcast(models), "model_id")
+    compact = spread(requests.select("sample_id", "model_id", "seed", "height", "width"), "sample_id", 64)
+    joined = compact.join(F.broadcast(models), "model_id")
     return joined.select("sample_id", "seed", "height", "width", "scale", "shift").mapInArrow(
         _sampler(steps, kind, tuple(sorted(set(keep_steps), reverse=True)), hook_step), FRAME_SCHEMA
     )
