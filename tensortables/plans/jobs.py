@@ -15,7 +15,7 @@ from ..operators import atlas, batching, cleaning, logs, metrics, models, noise,
 from ..operators import images as image_ops
 from ..session import read_table, work_dir
 from ..sources import images as image_source
-from ..sources import png_files
+from ..sources import png_files, tables
 from ..sources import tensors as tensor_store
 
 SEED = 42
@@ -47,9 +47,14 @@ def diffuse_tensors(spark: SparkSession, base: str) -> DataFrame:
     return diffused_tensors(spark, base)
 
 
+def finite_diffused(spark: SparkSession, base: str, seed: int = SEED) -> DataFrame:
+    """Noised rows of the tensors whose elements are all finite."""
+    return noise.diffuse(noise.finite_tensors(_t(spark, base, "train_tensors")), seed=seed)
+
+
 def noise_error_by_step(spark: SparkSession, base: str) -> DataFrame:
     """Identity-predictor error per block of 100 steps over the finite tensor rows."""
-    return metrics.error_by_step_block(noise.finite_diffused(diffused_tensors(spark, base)))
+    return metrics.error_by_step_block(finite_diffused(spark, base))
 
 
 def noise_sweep(spark: SparkSession, base: str, tensor_id: int | None = None) -> DataFrame:
@@ -72,17 +77,15 @@ def denoise_step(spark: SparkSession, base: str, model_id: int = DEFAULT_MODEL)
 
 
 def evaluate_models(spark: SparkSession, base: str) -> DataFrame:
-    diffused = noise.finite_diffused(diffused_tensors(spark, base))
-    return models.evaluate_models(diffused, _t(spark, base, "model_weights"))
+    return models.evaluate_models(finite_diffused(spark, base), _t(spark, base, "model_weights"))
 
 
 def evaluate_checkpoints(spark: SparkSession, base: str) -> DataFrame:
-    diffused = noise.finite_diffused(diffused_tensors(spark, base))
-    return models.evaluate_checkpoints(diffused, _t(spark, base, "checkpoints"))
+    return models.evaluate_checkpoints(finite_diffused(spark, base), _t(spark, base, "checkpoints"))
 
 
 def fit_affine_denoiser(spark: SparkSession, base: str) -> DataFrame:
-    return models.fit_affine(noise.finite_diffused(diffused_tensors(spark, base)))
+    return models.fit_affine(finite_diffused(spark, base))
 
 
 # ---------------------------------------------------------------- batching and loss
@@ -189,7 +192,9 @@ def flatten_image_struct(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_images(spark: SparkSession, base: str) -> DataFrame:
-    return image_source.quarantine_bad_images(_t(spark, base, "image_files"))
+    """The undecodable visible files, written as a side table and read back."""
+    bad = image_source.quarantine_bad_images(_t(spark, base, "image_files"))
+    return tables.read_current(spark, tables.write_version(bad, work_dir(spark, "quarantine")).rsplit("/", 1)[0])
 
 
 def pixels_to_array(spark: SparkSession, base: str) -> DataFrame:
