@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import paths
+from ..session import materialize
 
 DEFAULT_NEEDLE = "Albrecht"
 
@@ -73,11 +74,14 @@ def identical_files(files: DataFrame) -> DataFrame:
     """Groups of two or more visible, non-empty files with equal bytes.
 
     Rows: ``first_path, n_files, length, paths`` (paths ascending). Files are
-    grouped on ``(length, sha-256 of content)`` computed map-side, so the shuffle
-    carries digests and paths, never file bytes.
+    grouped on ``(length, sha-256 of content)``. The digests are computed in one
+    scan of the contents and stored as a small table under the checkpoint
+    folder; both group-bys then read that table, so file bytes are read once and
+    never shuffled, and only groups with copies collect their paths.
     """
-    keyed = visible_files(files).where(F.col("length") > 0).select(
-        "path", "length", F.sha2(F.col("content"), 256).alias("digest")
+    keyed = materialize(
+        visible_files(files).where(F.col("length") > 0).select("path", "length", F.sha2(F.col("content"), 256).alias("digest")),
+        "file-digests",
     )
     copied = keyed.groupBy("length", "digest").agg(F.count(F.lit(1)).alias("n_files")).where(F.col("n_files") >= 2)
     members = keyed.join(copied.select("length", "digest"), ["length", "digest"], "left_semi")
