@@ -184,3 +184,22 @@ def test_fit_affine_is_no_worse_than_stored_models(spark):
         k = r.key.k
         if k in fit:
             assert fit[k] <= r.sse / r.n_elements + 1e-12
+
+
+def test_exact_knn_with_a_large_group_of_copies(spark):
+    rng = np.random.default_rng(9)
+    base = rng.normal(size=(60, 4))
+    rows = [(i + 1, base[i].astype(np.float32).tolist()) for i in range(60)]
+    rows += [(1000 + i, base[0].astype(np.float32).tolist()) for i in range(40)]  # 40 extra copies of one vector
+    samples = spark.createDataFrame(rows, "sample_id bigint, activation array<float>")
+    got = {}
+    for r in neighbours.exact_knn(vectors_of(samples), k=15, bucket_size=8).collect():
+        got.setdefault(r.sample_id, []).append((r.rank, r.neighbor_id))
+    ids = np.array([r[0] for r in rows])
+    X = np.array([np.array(r[1], dtype=np.float32).astype(np.float64) for r in rows])
+    D = np.sqrt(((X[:, None] - X[None]) ** 2).sum(-1))
+    for i, s in enumerate(ids):
+        d = D[i].copy()
+        d[i] = np.inf
+        order = np.lexsort((ids, d))[:15]
+        assert [n for _, n in sorted(got[int(s)])] == ids[order].tolist()
