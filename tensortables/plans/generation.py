@@ -28,23 +28,28 @@ def _vectors(spark: SparkSession, base: str) -> DataFrame:
 
 
 def activation_knn_graph(spark: SparkSession, base: str) -> DataFrame:
+    """Exact 15 nearest neighbours of every usable activation vector."""
     return neighbours.exact_knn(_vectors(spark, base))
 
 
 def approx_knn_activations(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate 15 nearest neighbours of every usable activation vector."""
     return neighbours.approx_knn(_vectors(spark, base))
 
 
 def pca_activations_2d(spark: SparkSession, base: str) -> DataFrame:
+    """Activation vectors projected on their two leading principal components."""
     return pca.pca_2d(_vectors(spark, base))
 
 
 def pca_atlas_layout(spark: SparkSession, base: str) -> DataFrame:
+    """Atlas positions from the principal-component coordinates."""
     points = pca_activations_2d(spark, base).select("sample_id", F.col("x").alias("px"), F.col("y").alias("py"))
     return atlas.atlas_layout(points)
 
 
 def embed_activations_2d(spark: SparkSession, base: str) -> DataFrame:
+    """The UMAP-style 2-D layout of the activation vectors (15 neighbours, min_dist 0.1)."""
     return embedding.manifold_layout(_vectors(spark, base))
 
 
@@ -54,17 +59,20 @@ def sample_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sample_trajectories(spark: SparkSession, base: str) -> DataFrame:
+    """Denormalized frames of every regenerated sample at the kept steps."""
     models = read_table(spark, base, "model_weights")
     return sampling.sample_trajectories(sample_requests(spark, base), models)
 
 
 def pick_generated_frame(spark: SparkSession, base: str, keep_t: int = 1) -> DataFrame:
+    """The frame before the last step of every regenerated sample, as bytes."""
     models = read_table(spark, base, "model_weights")
     frames = sampling.sample(sample_requests(spark, base), models, keep_steps=(keep_t,)).select("sample_id", "t", "frame")
     return sampling.pick_frame(frames, keep_t)
 
 
 def extract_activations(spark: SparkSession, base: str) -> DataFrame:
+    """The bottleneck stand-in at step 5 of every regenerated sample."""
     models = read_table(spark, base, "model_weights")
     return sampling.extract_activations(sample_requests(spark, base), models, HOOK_STEP)
 
@@ -118,21 +126,25 @@ def train_denoiser(spark: SparkSession, base: str, epochs: int = 3, batch_size:
 
 
 def ingest_image_folder(spark: SparkSession, base: str, side: int = 256) -> DataFrame:
+    """The tensor table built once from the image folder (side 256), after a sheet preview."""
     files = read_table(spark, base, "image_files")
     return ingest.ingest_image_folder(files, work_dir(spark, "tensors"), side, metadata=read_table(spark, base, "artists"))
 
 
 def materialize_tensors_once(spark: SparkSession, base: str, side: int = 256) -> DataFrame:
+    """The tensor table at a target, built only when no completed copy exists."""
     files = read_table(spark, base, "image_files")
     return ingest.materialize_tensors(spark, files, work_dir(spark, "tensors-once"), side)
 
 
 def prepare_training_set(spark: SparkSession, base: str, side: int = 256) -> DataFrame:
+    """Cleaning, then ingest of the kept files only."""
     files = read_table(spark, base, "image_files")
     return ingest.prepare_training_set(files, work_dir(spark, "training-set"), side, metadata=read_table(spark, base, "artists"))
 
 
 def clean_duplicate_artist(spark: SparkSession, base: str) -> DataFrame:
+    """The kept listing after removing the duplicate artist's files (listings written)."""
     files = read_table(spark, base, "image_files")
     return ingest.clean_duplicate_artist(files, work_dir(spark, "cleaning"))
 

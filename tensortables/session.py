@@ -20,9 +20,6 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED_KEY = "tensortables.shipped"
-
-
 def _package_root() -> str:
     return os.path.dirname(os.path.abspath(__file__))
 
@@ -30,7 +27,7 @@ def _package_root() -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make ``tensortables`` importable on Python workers (idempotent per context)."""
     sc = spark.sparkContext
-    if sc.getLocalProperty(_SHIPPED_KEY) == "1" or getattr(sc, "_tensortables_shipped", False):
+    if getattr(sc, "_tensortables_shipped", False):
         return
     root = _package_root()
     out_dir = tempfile.mkdtemp(prefix="tensortables-pkg-")
