@@ -55,7 +55,7 @@ def bottleneck(x: np.ndarray) -> np.ndarray:
     return np.maximum(pooled, 0.0).reshape(b, -1)
 
 
-def _sampler(steps: int, kind: str, keep: tuple[int, ...], hook: int | None):
+def _sampler(steps: int, kind: str, keep: tuple[int, ...], hook: int | None, model=None):
     beta, alpha_bar = _schedule_arrays(kind, steps)
     one_minus = 1 - alpha_bar
     coef = np.where(one_minus > 0, beta / np.sqrt(np.where(one_minus > 0, one_minus, 1.0)), 0.0)
@@ -68,16 +68,18 @@ def _sampler(steps: int, kind: str, keep: tuple[int, ...], hook: int | None):
             seeds = batch.column("seed").to_numpy(zero_copy_only=False)
             hs = batch.column("height").to_numpy(zero_copy_only=False)
             ws = batch.column("width").to_numpy(zero_copy_only=False)
-            s_off, scales = arrow.list_values(batch.column("scale"))
-            h_off, shifts = arrow.list_values(batch.column("shift"))
+            if model is None:
+                s_off, scales = arrow.list_values(batch.column("scale"))
+                h_off, shifts = arrow.list_values(batch.column("shift"))
             out_id, out_t, frames, acts = [], [], [], []
             shapes = {}
             for i in range(batch.num_rows):
                 shapes.setdefault((int(hs[i]), int(ws[i])), []).append(i)
             for (h, w), rows in shapes.items():
                 rows = np.array(rows)
-                a = np.stack([scales[s_off[i]:s_off[i + 1]] for i in rows]).astype(np.float64)
-                b = np.stack([shifts[h_off[i]:h_off[i + 1]] for i in rows]).astype(np.float64)
+                if model is None:
+                    a = np.stack([scales[s_off[i]:s_off[i + 1]] for i in rows]).astype(np.float64)
+                    b = np.stack([shifts[h_off[i]:h_off[i + 1]] for i in rows]).astype(np.float64)
                 gens = [np.random.Generator(np.random.Philox(key=int(seeds[i]) & ((1 << 64) - 1))) for i in rows]
                 x = np.stack([g.standard_normal(h * w * 3) for g in gens])
                 act_rows = None
@@ -88,7 +90,12 @@ def _sampler(steps: int, kind: str, keep: tuple[int, ...], hook: int | None):
                     k = min(N_BUCKETS - 1, (N_BUCKETS * t) // steps)
                     if hook is not None and t == hook:
                         act_rows = bottleneck(x.reshape(len(rows), h, w, 3))
-                    eps_hat = a[:, k:k + 1] * x + b[:, k:k + 1]
+                    if model is None:
+                        eps_hat = a[:, k:k + 1] * x + b[:, k:k + 1]
+                    else:
+                        chw = x.reshape(len(rows), h, w, 3).transpose(0, 3, 1, 2)
+                        pred = model.predict(np.ascontiguousarray(chw), np.full(len(rows), t, dtype=np.int64))
+                        eps_hat = np.asarray(pred, dtype=np.float64).transpose(0, 2, 3, 1).reshape(len(rows), -1)
                     mu = (x - coef[t] * eps_hat) * inv[t]
                     if t > 0:
                         if z_block is None or z_at == z_block.shape[1]:
@@ -148,6 +155,17 @@ def sample(requests: DataFrame, model_weights: DataFrame, keep_steps: tuple[int,
     )
 
 
+def sample_with(requests: DataFrame, model, keep_steps: tuple[int, ...] = (1, 0), hook_step: int | None = None,
+                steps: int = DEFAULT_STEPS, kind: str = "cosine") -> DataFrame:
+    """As ``sample``, with any model object exposing ``predict(x[B,C,H,W], t[B])``.
+
+    The model is shipped to each task with the closure; requests need
+    ``sample_id, seed, height, width``.
+    """
+    compact = spread(requests.select("sample_id", "seed", "height", "width"), "sample_id", 64)
+    return compact.mapInArrow(_sampler(steps, kind, tuple(sorted(set(keep_steps), reverse=True)), hook_step, model), FRAME_SCHEMA)
+
+
 def sample_trajectories(requests: DataFrame, model_weights: DataFrame, keep_steps: tuple[int, ...] = (999, 500, 100, 10, 5, 1, 0),
                         steps: int = DEFAULT_STEPS) -> DataFrame:
     """``sample_id, t, frame``: the denormalized frames at ``keep_steps``."""

@@ -38,3 +38,15 @@ def test_pick_frame_truncates(spark):
     frames = spark.createDataFrame([(1, 1, [0.0, 0.5, 1.0]), (2, 0, [0.2])], "sample_id bigint, t int, frame array<float>")
     got = {r.sample_id: list(r.pixels) for r in sampling.pick_frame(frames, 1).collect()}
     assert got == {1: [0, 127, 255]}
+
+
+def test_any_model_path_matches_the_stored_affine_model(spark):
+    from tensortables.operators.scoring import AffinePredictor
+
+    req = spark.createDataFrame([(1, 7002, 11, 4, 4), (2, 7002, 13, 2, 6)], "sample_id bigint, model_id bigint, seed bigint, height int, width int")
+    stored = {(r.sample_id, r.t): r.frame for r in sampling.sample(req, _weights(spark), keep_steps=(5, 0), steps=40).collect()}
+    model = AffinePredictor([0.5] * 10, [0.01] * 10, steps=40)
+    generic = {(r.sample_id, r.t): r.frame for r in sampling.sample_with(req, model, keep_steps=(5, 0), steps=40).collect()}
+    assert stored.keys() == generic.keys()
+    for k in stored:
+        assert np.allclose(stored[k], generic[k], atol=1e-6)
