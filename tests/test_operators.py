@@ -203,3 +203,23 @@ def test_exact_knn_with_a_large_group_of_copies(spark):
         d[i] = np.inf
         order = np.lexsort((ids, d))[:15]
         assert [n for _, n in sorted(got[int(s)])] == ids[order].tolist()
+
+
+def test_tiles_decode_to_the_mosaic(spark):
+    from tensortables.functions import png
+
+    layout = spark.createDataFrame([(1, 0, 0, 7, 5), (2, 4, 1, 7, 5)], "sample_id bigint, x int, y int, canvas_width int, canvas_height int")
+    px1 = bytes([10, 20, 30] * 9)
+    px2 = bytes([200, 100, 50] * 9)
+    samples = spark.createDataFrame([(1, 3, 3, px1), (2, 3, 3, px2)], "sample_id bigint, height int, width int, pixels binary")
+    mosaic = atlas.atlas_mosaic(layout, samples)
+    covered = {(r.cx, r.cy): (r.r, r.g, r.b) for r in mosaic.collect()}
+    tiles = {(r.tx, r.ty): r for r in atlas.atlas_tiles(mosaic, 7, 5, side=4).collect()}
+    assert sorted(tiles) == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    for (tx, ty), t in tiles.items():
+        img = png.stored_to_rgb(png.decode(bytes(t.png)).pixels)
+        assert img.shape == (t.height, t.width, 3) == (min(4, 5 - ty * 4), min(4, 7 - tx * 4), 3)
+        for ly in range(t.height):
+            for lx in range(t.width):
+                want = covered.get((tx * 4 + lx, ty * 4 + ly), (0, 0, 0))
+                assert tuple(int(v) for v in img[ly, lx]) == want
