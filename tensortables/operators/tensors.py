@@ -141,3 +141,22 @@ WITH t AS (SELECT tensor_id, image.height AS h, image.width AS w, image.channels
              AND len(image.data) = image.height * image.width * image.channels)
 SELECT tensor_id, list_transform(range(0, len(d)), lambda j: d[((j % (h * w)) * c + j // (h * w)) + 1]) AS out FROM t
 """
+
+READ_TENSOR_TABLE_SQL = """
+SELECT tensor_id, image.height AS height, image.width AS width, image.channels AS channels,
+       CASE WHEN image IS NOT NULL AND image.data IS NOT NULL
+                 AND len(image.data) = image.height * image.width * image.channels
+            THEN list_transform(range(0, len(image.data)), lambda j: image.data[((j % (image.height * image.width)) * image.channels
+                                                                         + j // (image.height * image.width)) + 1])
+       END AS data_chw
+FROM train_tensors
+"""
+
+TENSOR_TO_PIXELS_SQL = f"""
+WITH d AS ({DENORMALIZE_TENSORS_SQL})
+SELECT tensor_id,
+       CASE WHEN coalesce(list_bool_or(list_transform(data01, lambda v: isnan(v))), false) THEN NULL
+            ELSE unhex(array_to_string(list_transform(data01, lambda v: lpad(to_hex(floor(least(greatest(v::DOUBLE, 0), 1) * 255)::INT), 2, '0')), ''))
+       END AS pixels
+FROM d
+"""
