@@ -2,7 +2,7 @@
 
 A model is any picklable object with ``predict(x, t) -> noise``, where ``x`` is a
 float array of shape ``(B, C, H, W)`` and ``t`` an int array of shape ``(B,)``
-(the layout the project's network takes). It is shipped to each task once with
+(the channel-first layout a U-Net takes). It is shipped to each task once with
 the closure and called once per batch of rows that share a shape, so a network
 runs vectorized over many rows at a time. ``AffinePredictor`` is the stored
 affine model in this form; the SQL path (``models.predict_noise``) and this path

@@ -1,7 +1,7 @@
 """Jobs of the training-data pipeline, one function of ``(spark, base)`` each.
 
-``base`` is a folder of Parquet tables named after the project tables. Every job
-reads whole tables and returns a DataFrame; parameters keep the project's
+``base`` is a folder of Parquet tables named after the pipeline tables. Every job
+reads whole tables and returns a DataFrame; parameters keep the pipeline's
 defaults (seed 42, T = 1000, cosine schedule, batch 16, side 16 for the stored
 tensor table).
 """
