@@ -223,3 +223,20 @@ def test_tiles_decode_to_the_mosaic(spark):
             for lx in range(t.width):
                 want = covered.get((tx * 4 + lx, ty * 4 + ly), (0, 0, 0))
                 assert tuple(int(v) for v in img[ly, lx]) == want
+
+
+def test_draws_follow_their_distributions(spark):
+    rows = spark.range(1, 3001).select(
+        F.col("id").alias("tensor_id"),
+        F.struct(F.lit(4).alias("height"), F.lit(4).alias("width"), F.lit(3).alias("channels"),
+                 F.array_repeat(F.lit(0.0).cast("float"), 48).alias("data")).alias("image"),
+    )
+    drawn = noise.draw_step_and_noise(rows, seed=11)
+    stats = drawn.select(F.explode("eps").alias("e")).agg(F.count("e").alias("n"), F.avg("e").alias("m"), F.var_pop("e").alias("v")).first()
+    n = stats.n
+    assert abs(stats.m) <= 4 / math.sqrt(n)
+    assert abs(stats.v - 1) <= 4 * math.sqrt(2 / n)
+    blocks = {r.b: r["count"] for r in drawn.select((F.col("t") / 100).cast("int").alias("b")).groupBy("b").count().collect()}
+    p = 0.1
+    for b in range(10):
+        assert abs(blocks.get(b, 0) - 3000 * p) <= 4 * math.sqrt(3000 * p * (1 - p))
