@@ -177,3 +177,17 @@ SELECT sample_id, (x - min(x) OVER ())::INT AS x, (y - min(y) OVER ())::INT AS y
        (max(y) OVER () - min(y) OVER () + 256)::INT AS canvas_height
 FROM q
 """
+
+ATLAS_MOSAIC_SQL = f"""
+WITH l AS ({ATLAS_LAYOUT_SQL}),
+s AS (SELECT sample_id, height, width, hex(pixels) AS hx FROM generated_samples WHERE octet_length(pixels) = height * width * 3),
+e AS (SELECT l.sample_id, l.x, l.y, l.canvas_width AS cw, l.canvas_height AS ch, s.width, s.hx,
+             unnest(range(0, s.height * s.width)) AS i
+      FROM l JOIN s ON l.sample_id = s.sample_id),
+p AS (SELECT sample_id, (x + i % width)::INT AS cx, (y + i // width)::INT AS cy, cw, ch,
+             ('0x' || substr(hx, 6 * i + 1, 2))::INT AS r, ('0x' || substr(hx, 6 * i + 3, 2))::INT AS g,
+             ('0x' || substr(hx, 6 * i + 5, 2))::INT AS b
+      FROM e)
+SELECT cx, cy, max(sample_id) AS sample_id, arg_max(r, sample_id) AS r, arg_max(g, sample_id) AS g, arg_max(b, sample_id) AS b
+FROM p WHERE cx < cw AND cy < ch GROUP BY cx, cy
+"""
