@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..operators import atlas, batching, cleaning, logs, metrics, models, noise, tensors
 from ..operators import images as image_ops
+from ..functions.schedules import sinusoidal_encoding
 from ..session import read_table, work_dir
 from ..sources import images as image_source
 from ..sources import png_files, tables
@@ -55,6 +56,12 @@ def finite_diffused(spark: SparkSession, base: str, seed: int = SEED) -> DataFra
     return noise.diffuse(noise.finite_tensors(_t(spark, base, "train_tensors")), seed=seed)
 
 
+def step_encodings(spark: SparkSession, base: str, dim: int = 256) -> DataFrame:
+    """The sinusoidal time encoding (``dim`` values) of every usable tensor's drawn step."""
+    drawn = noise.draw_step_and_noise(_t(spark, base, "train_tensors"), seed=SEED).select("tensor_id", "t")
+    return drawn.select("tensor_id", "t", sinusoidal_encoding(F.col("t"), dim).alias("encoding"))
+
+
 def noise_error_by_step(spark: SparkSession, base: str) -> DataFrame:
     """Identity-predictor error per block of 100 steps over the finite tensor rows."""
     return metrics.error_by_step_block(finite_diffused(spark, base))

@@ -136,3 +136,12 @@ def test_png_layouts_and_invalid_bytes():
     assert png.decode(b"This file is not an image") is None
     assert png.decode(png.encode_rgb(rgb)[:-30]) is None
     assert png.stored_to_rgb(a.pixels).reshape(-1).tolist() == [1, 2, 3]
+
+
+def test_step_encodings_match_numpy(spark, sf01):
+    from tensortables.plans import jobs
+
+    rows = jobs.step_encodings(spark, sf01, dim=6).limit(20).collect()
+    for r in rows:
+        w = 10000.0 ** (-2.0 * np.arange(3) / 6)
+        assert r.encoding == pytest.approx(np.concatenate([np.sin(r.t * w), np.cos(r.t * w)]).tolist(), abs=1e-12)
