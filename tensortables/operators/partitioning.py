@@ -15,9 +15,16 @@ from pyspark.sql import DataFrame
 
 
 def spread(df: DataFrame, key: str, rows_per_task: int) -> DataFrame:
-    """``df`` hash-partitioned on ``key`` into ``ceil(rows / rows_per_task)`` partitions when that is more."""
+    """``df`` hash-partitioned on ``key`` into about ``rows / rows_per_task`` partitions when that is more.
+
+    The count is rounded up to whole waves of the session's task slots (and to at
+    least one wave when there are enough rows), so no last wave runs one task alone.
+    """
     n = df.count()
+    slots = max(1, df.sparkSession.sparkContext.defaultParallelism)
     wanted = max(1, -(-n // max(1, rows_per_task)))
+    if n >= slots:
+        wanted = -(-wanted // slots) * slots
     if wanted <= df.rdd.getNumPartitions():
         return df
     return df.repartition(wanted, key)
