@@ -63,10 +63,36 @@ def new_version_path(location: str) -> str:
     return f"{location.rstrip('/')}/{VERSION_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+ROW_GROUP_BYTES = 16 << 20
+READER_BUDGET_VALUES = 1 << 22
+WIDE_ROW_VALUES = 1 << 14
+
+
+def limit_reader_batch(spark: SparkSession, values_per_row: int) -> None:
+    """Lower the session's Parquet reader batch so one batch of wide rows stays near 16 MB.
+
+    The vectorized reader reads 4,096 rows per batch by default; for tensor rows of
+    ~200k values that is gigabytes per task. The batch is only ever lowered, and
+    for rows too wide for any small batch the nested-column vectorized reader is
+    turned off so such rows are read one at a time.
+    """
+    rows = max(16, min(4096, READER_BUDGET_VALUES // max(1, int(values_per_row))))
+    current = int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize", "4096"))
+    if rows < current:
+        spark.conf.set("spark.sql.parquet.columnarReaderBatchSize", str(rows))
+    if values_per_row > WIDE_ROW_VALUES:
+        # Rows this wide overflow even a 16-row column batch; read nested columns row by row.
+        spark.conf.set("spark.sql.parquet.enableNestedColumnVectorizedReader", "false")
+
+
 def write_version(df: DataFrame, location: str, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as a new version of ``location``; returns the version folder."""
+    """Write ``df`` as a new version of ``location``; returns the version folder.
+
+    Row groups are kept small (16 MB) so that many concurrent writers of wide rows
+    fit in executor memory.
+    """
     target = new_version_path(location)
-    writer = df.write.mode("errorifexists")
+    writer = df.write.mode("errorifexists").option("parquet.block.size", str(ROW_GROUP_BYTES))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
@@ -114,7 +140,7 @@ def write_batch(df: DataFrame, location: str, batch_id: int) -> str | None:
         return None
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     target = f"{location.rstrip('/')}/{BATCH_PREFIX}{batch_id:012d}-{stamp}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(target)
+    df.write.mode("errorifexists").option("parquet.block.size", str(ROW_GROUP_BYTES)).parquet(target)
     return target
 
 
