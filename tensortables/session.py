@@ -86,13 +86,15 @@ def read_table(spark: SparkSession, base: str, name: str):
     return spark.read.parquet(table_path(base, name))
 
 
-def materialize(df, purpose: str):
+def materialize(df, purpose: str, **options: str):
     """Write ``df`` to a new Parquet folder under the checkpoint root and read it back.
 
+    ``options`` go to the Parquet writer.
+
     Unlike ``DataFrame.checkpoint``, the result's plan is a plain file scan with no
     memory of the plan that produced it, so iterative jobs keep constant-size plans.
     """
     spark = df.sparkSession
     path = work_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").options(**options).parquet(path)
     return spark.read.parquet(path)
