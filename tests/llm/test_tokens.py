@@ -10,7 +10,7 @@ from tensortables.llm import packing, token_counts, token_files, tokenizer
 from tensortables.session import work_dir
 
 # Made-up texts with odd white space, special strings, accents and control characters.
-TEXTS = ["", " ", "a", "It's  two   blanks\n\n and \t tabs ", "end<|endoftext|> \n next", "über wide  gap\x1c. x", "l'été dernier, 12 345 €!\n", "\n lead", "tail \n", "no_break" * 400, "same text twice", "same text twice", None]
+TEXTS = ["", " ", "a", "It's  two   blanks\n\n and \t tabs ", "end<|endoftext|> \n next", "über wide  gap\x1c. x", "l'été dernier, 12 345 €!\n", "\n lead", "tail \n", "no_break" * 400, "!'s ain't 'tis x's", "e\u0301a\u0300. b2b A1\nB.\nc² ½x", "\0 a\0b", "a\xa0b", "same text twice", "same text twice", None]
 
 
 @pytest.fixture(scope="module")
@@ -28,14 +28,14 @@ def expected(path):
 
 @pytest.fixture
 def docs(spark):
-    rows = [(i * 7 % 13, t, "x", 1) for i, t in enumerate(TEXTS)]
+    rows = [(i * 7 % 17, t, "x", 1) for i, t in enumerate(TEXTS)]
     return spark.createDataFrame(rows, "doc_id long, text string, digest string, part int")
 
 
 def test_word_cache_gives_the_tokenizers_ids(path, expected):
     for kept in (0, 1_000_000):
         encoder = tokenizer.load(path)
-        encoder = tokenizer.WordEncoder(encoder._encode_texts, kept)
+        encoder = tokenizer.WordEncoder(encoder._encode_texts, encoder._known._encode_letters, kept)
         for _ in range(2):
             assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode([t or "" for t in TEXTS])] == expected
 
@@ -52,7 +52,7 @@ def test_counts_come_from_the_cache(spark, docs, path, expected):
     for _ in range(2):
         rows = {r.doc_id: r for r in token_counts.count_tokens(docs, path, cache, limit=5).collect()}
         for i, (text, ids) in enumerate(zip(TEXTS, expected)):
-            r = rows[i * 7 % 13]
+            r = rows[i * 7 % 17]
             assert (r.n_bytes, r.n_tokens, r.over_limit) == (len((text or "").encode()), len(ids), len(ids) > 5)
         assert spark.read.parquet(cache).count() == len({t or "" for t in TEXTS})
     assert token_counts.count_tokens(docs.limit(0), path, cache).count() == 0
@@ -71,7 +71,7 @@ def test_token_files_hold_every_id_in_order(spark, docs, path, expected):
     token_files.write_token_files(docs, path, folder)
     rows = token_files.with_starts(token_files.read_token_files(spark, folder), folder).orderBy("doc_id").collect()
     start = 0
-    for r, (_, ids) in zip(rows, sorted((i * 7 % 13, ids) for i, ids in enumerate(expected)), strict=True):
+    for r, (_, ids) in zip(rows, sorted((i * 7 % 17, ids) for i, ids in enumerate(expected)), strict=True):
         assert np.frombuffer(r.ids, "<u4").tolist() == ids + [2]
         assert (r.start, r.n_tokens) == (start, len(ids) + 1)
         start += r.n_tokens
@@ -83,7 +83,7 @@ def test_token_files_hold_every_id_in_order(spark, docs, path, expected):
 def test_packing_places_every_piece_once(spark, docs, path, expected):
     capacity = 16
     placed = packing.pack(packing.cut(docs, path, capacity), capacity).collect()
-    want = {i * 7 % 13: np.array(ids + [2], "<u4") for i, ids in enumerate(expected)}
+    want = {i * 7 % 17: np.array(ids + [2], "<u4") for i, ids in enumerate(expected)}
     sequences = {}
     for doc, ids in want.items():
         pieces = sorted((r for r in placed if r.doc_id == doc), key=lambda r: r.piece)
