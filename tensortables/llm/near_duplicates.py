@@ -78,6 +78,23 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
     return shared > 0 and 100 * shared >= LEAST_PERCENT * (len(a) + len(b) - shared)
 
 
+def sketch(found: np.ndarray) -> bytes:
+    """The set's size, and in 2 to 4 bits per shingle the parity of how many hash to each bit."""
+    bits = 1 << max(6, (2 * len(found)).bit_length())
+    odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return len(found).to_bytes(4, "little") + np.packbits(odd.astype(np.uint8)).tobytes()
+
+
+def may_link(a: bytes, b: bytes) -> bool:
+    """False only for sets that aren't linked: every bit that differs stands for a shingle that only one of them has."""
+    size = int.from_bytes(a[:4], "little") + int.from_bytes(b[:4], "little")
+    x, y = (np.frombuffer(s, dtype=np.uint8, offset=4) for s in (a, b))
+    while len(x) != len(y):  # the longer one, folded, is the sketch that fewer bits would have made
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    return int(np.bitwise_count(x ^ y).sum()) * (100 + LEAST_PERCENT) <= (100 - LEAST_PERCENT) * size
+
+
 def index_keys(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The keys under which a set is indexed; linked sets that differ share one at least.
 
@@ -179,7 +196,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     star = entries.where("first <> node").where(_sizes_allow("size", "first_size")).select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     # One text for each node that any comparison may need.
     members = entries.select("node").distinct().join(documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
-    sources = materialize(texts.join(members, "doc_id").select("node", "text"), "candidate-texts", compression="zstd")
+
+    def sketches(batches):
+        for batch in batches:
+            made = pa.array((sketch(shingles(t)) for t in batch.column("text").to_pylist()), pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("text"), made], ["node", "text", "sketch"])
+
+    sources = texts.join(members, "doc_id").select("node", "text").mapInArrow(sketches, "node long, text string, sketch binary")
+    sources = materialize(sources, "candidates", compression="zstd")
     links = materialize(_verified(star, sources), "links")
     groups = connect(links)
 
@@ -202,26 +226,32 @@ def _sizes_allow(a: str, b: str) -> Column:
 
 
 def _verified(pairs: DataFrame, sources: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose texts are linked.
+    """The pairs ``a, b`` whose texts are linked. Small sketches rule most others out before whole texts travel."""
+    possible = materialize(_compared(pairs, sources.select("node", F.col("sketch").alias("data")), lambda data: data, may_link), "possible-links")
+    return _compared(possible, sources.select("node", F.col("text").alias("data")), shingles, linked)
+
+
+def _compared(pairs: DataFrame, sources: DataFrame, read, test) -> DataFrame:
+    """The pairs whose data, once read, pass the test.
 
     Each ``b`` travels to its ``a``; an ``a`` with many partners is sent to several
-    tasks, and a task holds two sets at a time.
+    tasks, and a task holds two nodes' data at a time.
     """
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / STAR_ROWS).alias("parts"))
     pairs = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
     centres = pairs.select("a", "part", F.lit(None).cast("long").alias("b"), F.col("a").alias("node")).distinct()
     rows = centres.unionByName(pairs.withColumn("node", F.col("b"))).join(sources, "node").drop("node")
 
-    def verify(batches):
+    def compare(batches):
         centre, own = None, None
         for batch in batches:
             kept = []
-            for a, part, b, text in zip(*(batch.column(c).to_pylist() for c in ("a", "part", "b", "text"))):
+            for a, part, b, data in zip(*(batch.column(c).to_pylist() for c in ("a", "part", "b", "data"))):
                 if b is None:
-                    centre, own = (a, part), shingles(text)
-                elif centre == (a, part) and linked(own, shingles(text)):
+                    centre, own = (a, part), read(data)
+                elif centre == (a, part) and test(own, read(data)):
                     kept.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array((p[i] for p in kept), pa.int64()) for i in (0, 1)], ["a", "b"])
 
-    placed = rows.select("a", "part", "b", "text").repartition("a", "part").sortWithinPartitions("a", "part", F.asc_nulls_first("b"))
-    return placed.mapInArrow(verify, "a long, b long")
+    placed = rows.select("a", "part", "b", "data").repartition("a", "part").sortWithinPartitions("a", "part", F.asc_nulls_first("b"))
+    return placed.mapInArrow(compare, "a long, b long")

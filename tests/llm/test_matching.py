@@ -74,6 +74,7 @@ def test_index_keys_meet_for_every_link():
             frequent = np.zeros(len(common), dtype=[("token", np.uint64), ("sorted", np.uint64), ("order", np.int64)])
             frequent["token"], frequent["order"] = common, np.argsort(common)
             frequent["sorted"] = common[frequent["order"]]
+            assert near_duplicates.may_link(near_duplicates.sketch(a), near_duplicates.sketch(b)) or not near_duplicates.linked(a, b)
             if len(b) > 1 and near_duplicates.linked(a, b):
                 assert set(near_duplicates.index_keys(a, frequent)) & set(near_duplicates.index_keys(b, frequent))
 
