@@ -31,6 +31,8 @@ FREQUENT, MOST_FREQUENT = 32, 200_000
 PAIRED_SIZE = 128
 #: Shingles that a task counts together, and the least count that it reports.
 COUNT_GROUP, LEAST_COUNT = 4_000_000, 4
+#: 64-bit words of the parity bits that nodes of one entry are compared by before they count as a pair.
+PARITY_WORDS = 16
 #: Members compared with one copy of an entry's first node.
 STAR_ROWS = 512
 
@@ -81,8 +83,13 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
 def sketch(found: np.ndarray) -> bytes:
     """The set's size, and in 2 to 4 bits per shingle the parity of how many hash to each bit."""
     bits = 1 << max(6, (2 * len(found)).bit_length())
+    return len(found).to_bytes(4, "little") + parity(found, bits).tobytes()
+
+
+def parity(found: np.ndarray, bits: int) -> np.ndarray:
+    """One bit for each of ``bits`` hash classes: whether it holds an odd number of the shingles."""
     odd = np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
-    return len(found).to_bytes(4, "little") + np.packbits(odd.astype(np.uint8)).tobytes()
+    return np.packbits(odd.astype(np.uint8))
 
 
 def may_link(a: bytes, b: bytes) -> bool:
@@ -199,10 +206,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     def sketches(batches):
         for batch in batches:
-            made = pa.array((sketch(shingles(t)) for t in batch.column("text").to_pylist()), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("text"), made], ["node", "text", "sketch"])
+            sets = [shingles(t) for t in batch.column("text").to_pylist()]
+            made = [pa.array(map(sketch, sets), pa.binary()), pa.array((parity(s, 64 * PARITY_WORDS).view(np.int64) for s in sets), pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("text"), *made], ["node", "text", "sketch", "parity"])
 
-    sources = texts.join(members, "doc_id").select("node", "text").mapInArrow(sketches, "node long, text string, sketch binary")
+    sources = texts.join(members, "doc_id").select("node", "text").mapInArrow(sketches, "node long, text string, sketch binary, parity array<long>")
     sources = materialize(sources, "candidates", compression="zstd")
     links = materialize(_verified(star, sources), "links")
     groups = connect(links)
@@ -210,8 +218,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Of each entry, nodes outside the first one's group meet all that are not in theirs.
     grouped = entries.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     grouped = grouped.join(groups.select(F.col("node").alias("first"), F.col("group").alias("first_group")), "first", "left").withColumn("first_group", F.coalesce("first_group", "first"))
-    apart = grouped.where(F.col("group") != F.col("first_group")).select("key", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("group").alias("other_group"))
-    open_pairs = apart.join(grouped.where("node <> first"), "key").where(F.col("group") != F.col("other_group")).where(_sizes_allow("size", "other_size"))
+    # Their parity bits differ in too many places for a link in most cases, so few of these become pairs.
+    bits = [F.get("parity", F.lit(i)).alias(f"bits{i}") for i in range(PARITY_WORDS)]
+    apart = grouped.where(F.col("group") != F.col("first_group")).select("key", "node", F.col("size").alias("other_size"), F.col("group").alias("other_group"))
+    met = grouped.where("node <> first").join(apart.select("key").distinct(), "key", "left_semi").join(sources.select("node", *bits), "node")
+    apart = apart.join(sources.select("node", *(b.alias(f"other_bits{i}") for i, b in enumerate(bits))), "node").withColumnRenamed("node", "other")
+    differing = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
+    near = differing * (100 + LEAST_PERCENT) <= (F.col("size") + F.col("other_size")) * (100 - LEAST_PERCENT)
+    open_pairs = apart.join(met, (apart["key"] == met["key"]) & (F.col("group") != F.col("other_group")) & _sizes_allow("size", "other_size") & near)
     pairs = open_pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     more = materialize(_verified(pairs, sources), "links")
     groups = connect(links.unionByName(more))
