@@ -7,8 +7,9 @@ many documents share, are indexed in pairs. Documents that meet in the index are
 candidates; every link is verified on whole texts.
 
 A group of copies is never expanded into all its pairs. Equal sets count as one
-node. Then each index entry's nodes are compared with one of them, which connects
-most groups, and last only nodes that share an entry but are not connected yet.
+node. Then each index entry's nodes are compared with one of them, and a few times
+with another, which connects most groups. Last come only those pairs that share an
+entry but are not connected yet.
 """
 
 from __future__ import annotations
@@ -33,6 +34,10 @@ PAIRED_SIZE = 128
 COUNT_GROUP, LEAST_COUNT = 4_000_000, 4
 #: 64-bit words of the parity bits that nodes of one entry are compared by before they count as a pair.
 PARITY_WORDS = 16
+#: Times that entries are compared with another of their nodes before their open pairs are.
+STAR_TURNS = 3
+#: Pairs that are sent to all tasks, about 50 bytes each, so that texts stay where they are; more are joined by a shuffle.
+SENT_PAIRS = 500_000
 #: Members compared with one copy of an entry's first node.
 STAR_ROWS = 512
 
@@ -215,9 +220,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = materialize(_verified(star, sources), "links")
     groups = connect(links)
 
+    def grouped(name: str = "node") -> DataFrame:
+        return entries.join(groups.withColumnRenamed("node", name), name, "left").withColumn("group", F.coalesce("group", name))
+
+    # Other nodes take the first one's place in turn, among entries whose nodes are not all connected yet.
+    for turn in range(STAR_TURNS):
+        centre = F.min_by(F.struct("node", "size", "group"), F.xxhash64("node", F.lit(turn)))
+        centres = grouped().groupBy("key").agg(centre.alias("centre"), F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+        stars = grouped().join(centres.select("key", "centre"), "key")
+        stars = materialize(stars, "open-entries", compression="zstd")
+        entries = stars.select("key", "node", "size", "first", "first_size")
+        star = stars.where("group <> centre.group").where(_sizes_allow("size", "centre.size")).select(F.least("centre.node", "node").alias("a"), F.greatest("centre.node", "node").alias("b"))
+        links = materialize(links.unionByName(_verified(star.distinct(), sources)), "links")
+        groups = connect(links)
+
     # Of each entry, nodes outside the first one's group meet all that are not in theirs.
-    grouped = entries.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
-    grouped = grouped.join(groups.select(F.col("node").alias("first"), F.col("group").alias("first_group")), "first", "left").withColumn("first_group", F.coalesce("first_group", "first"))
+    first_groups = groups.select(F.col("node").alias("first"), F.col("group").alias("first_group"))
+    grouped = grouped().join(first_groups, "first", "left").withColumn("first_group", F.coalesce("first_group", "first"))
     # Their parity bits differ in too many places for a link in most cases, so few of these become pairs.
     bits = [F.get("parity", F.lit(i)).alias(f"bits{i}") for i in range(PARITY_WORDS)]
     apart = grouped.where(F.col("group") != F.col("first_group")).select("key", "node", F.col("size").alias("other_size"), F.col("group").alias("other_group"))
@@ -241,7 +260,7 @@ def _sizes_allow(a: str, b: str) -> Column:
 
 def _verified(pairs: DataFrame, sources: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose texts are linked. Small sketches rule most others out before whole texts travel."""
-    possible = materialize(_compared(pairs, sources.select("node", F.col("sketch").alias("data")), lambda data: data, may_link), "possible-links")
+    possible = _compared(pairs, sources.select("node", F.col("sketch").alias("data")), lambda data: data, may_link)
     return _compared(possible, sources.select("node", F.col("text").alias("data")), shingles, linked)
 
 
@@ -251,10 +270,12 @@ def _compared(pairs: DataFrame, sources: DataFrame, read, test) -> DataFrame:
     Each ``b`` travels to its ``a``; an ``a`` with many partners is sent to several
     tasks, and a task holds two nodes' data at a time.
     """
+    pairs = materialize(pairs, "pairs")
+    sent = F.broadcast if pairs.count() <= SENT_PAIRS else lambda rows: rows
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / STAR_ROWS).alias("parts"))
     pairs = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
     centres = pairs.select("a", "part", F.lit(None).cast("long").alias("b"), F.col("a").alias("node")).distinct()
-    rows = centres.unionByName(pairs.withColumn("node", F.col("b"))).join(sources, "node").drop("node")
+    rows = sources.join(sent(centres.unionByName(pairs.withColumn("node", F.col("b")))), "node").drop("node")
 
     def compare(batches):
         centre, own = None, None
