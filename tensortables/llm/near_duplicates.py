@@ -7,9 +7,11 @@ many documents share, are indexed in pairs. Documents that meet in the index are
 candidates; every link is verified on whole texts.
 
 A group of copies is never expanded into all its pairs. Equal sets count as one
-node. Then each index entry's nodes are compared with one of them, and a few times
-with another, which connects most groups. Last come only those pairs that share an
-entry but are not connected yet.
+node, and index entries with the same nodes as one entry. Then each entry's nodes are
+compared with the one that has most frequent shingles, as an original among edited
+copies does, and a few times with another, which connects most groups. Last come only
+those pairs that share an entry but are not connected yet. Short sketches of the sets
+rule most pairs out, so few texts travel.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ COUNT_GROUP, LEAST_COUNT = 4_000_000, 4
 #: 64-bit words of the parity bits that nodes of one entry are compared by before they count as a pair.
 PARITY_WORDS = 16
 #: Times that entries are compared with another of their nodes before their open pairs are.
-STAR_TURNS = 3
+STAR_TURNS = 1
 #: Pairs that are sent to all tasks, about 50 bytes each, so that texts stay where they are; more are joined by a shuffle.
 SENT_PAIRS = 500_000
 #: Members compared with one copy of an entry's first node.
@@ -138,21 +140,23 @@ def _places(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def _describe(batches):
     """A row for every document, and rows for shingles that a task meets repeatedly."""
-    names = ["doc_id", "n_shingles", "node", "shingle", "count"]
+    names = ["doc_id", "n_shingles", "node", "sketch", "parity", "shingle", "count"]
     held: list[np.ndarray] = []
 
     def repeated():
         tokens, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.array([], dtype=np.uint64), np.array([], dtype=int))
         often = counts >= LEAST_COUNT
         held.clear()
-        blank = pa.nulls(int(often.sum()), pa.int64())
-        return pa.RecordBatch.from_arrays([blank, blank, blank, pa.array(tokens[often].view(np.int64)), pa.array(counts[often], pa.int64())], names)
+        blank = [pa.nulls(int(often.sum()), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))]
+        return pa.RecordBatch.from_arrays([*blank, pa.array(tokens[often].view(np.int64)), pa.array(counts[often], pa.int64())], names)
 
     size = 0
     for batch in batches:
         sets = [shingles(t) for t in batch.column("text").to_pylist()]
         blank = pa.nulls(len(sets), pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array((_node(s) if len(s) else None for s in sets), pa.int64()), blank, blank], names)
+        nodes = pa.array((_node(s) if len(s) else None for s in sets), pa.int64())
+        sketches = [pa.array(map(sketch, sets), pa.binary()), pa.array((parity(s, 64 * PARITY_WORDS).view(np.int64) for s in sets), pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), nodes, *sketches, blank, blank], names)
         for s in sets:
             held.append(s)
             size += len(s)
@@ -172,7 +176,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keep their row.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    described = materialize(texts.mapInArrow(_describe, "doc_id long, n_shingles long, node long, shingle long, count long"), "shingle-counts")
+    described = materialize(texts.mapInArrow(_describe, "doc_id long, n_shingles long, node long, sketch binary, parity array<long>, shingle long, count long"), "shingle-counts")
     documents = described.where("n_shingles is not null").select("doc_id", "n_shingles", "node")
     counted = described.where("shingle is not null").groupBy("shingle").agg(F.sum("count").alias("n")).where(F.col("n") >= FREQUENT)
     top = counted.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas()
@@ -184,7 +188,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     def index(batches):
         seen: set[int] = set()
         for batch in batches:
-            nodes, sizes, keys = [], [], []
+            nodes, sizes, own, keys = [], [], [], []
             for text in batch.column("text").to_pylist():
                 found = shingles(text)
                 node = _node(found)
@@ -193,31 +197,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                         seen.add(node)
                     nodes.append(node)
                     sizes.append(len(found))
+                    own.append(100 * np.mean(_places(found, frequent) < 0))
                     keys.append(index_keys(found, frequent))
             each = list(map(len, keys))
-            columns = [np.concatenate([*keys, np.array([], dtype=np.uint64)]).view(np.int64), np.repeat(np.array(nodes, dtype=np.int64), each), np.repeat(np.array(sizes, dtype=np.int32), each)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "size"])
+            columns = [np.concatenate([*keys, np.array([], dtype=np.uint64)]).view(np.int64), np.repeat(np.array(nodes, dtype=np.int64), each), np.repeat(np.array(sizes, dtype=np.int32), each), np.repeat(np.array(own, dtype=np.int8), each)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "node", "size", "own"])
 
-    # Entries of two nodes or more, with the first node of each. Copies of a node follow each other.
-    entry = Window.partitionBy("key").orderBy("node")
-    entries = texts.mapInArrow(index, "key long, node long, size int")
+    # Entries of two nodes or more, with the first node of each: the one with the smallest share of rare shingles of its own.
+    # Copies of a node follow each other. Entries of the same nodes, as the shingles of one shared passage make them, become one.
+    entry = Window.partitionBy("key").orderBy("own", "node")
+    entries = texts.mapInArrow(index, "key long, node long, size int, own byte")
     entries = entries.select("*", F.first(F.struct("node", "size")).over(entry.rowsBetween(Window.unboundedPreceding, 0)).alias("first"), F.lag("node").over(entry).alias("before"), F.lead("node").over(entry).alias("after"))
     entries = entries.where("(before is null or before <> node) and (first.node <> node or after is not null)")
-    entries = materialize(entries.select("key", "node", "size", F.col("first.node").alias("first"), F.col("first.size").alias("first_size")), "entries", compression="zstd")
+    whole = Window.partitionBy("key")
+    entries = entries.select("*", F.bit_xor(F.xxhash64("node")).over(whole).alias("nodes"), F.count("*").over(whole).alias("n")).where("n > 1")
+    entries = entries.select(F.col("nodes").alias("key"), "node", "size", F.col("first.node").alias("first"), F.col("first.size").alias("first_size")).distinct()
+    entries = materialize(entries, "entries", compression="zstd")
 
     star = entries.where("first <> node").where(_sizes_allow("size", "first_size")).select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    # One text for each node that any comparison may need.
+    # One document for each node that any comparison may need.
     members = entries.select("node").distinct().join(documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
-
-    def sketches(batches):
-        for batch in batches:
-            sets = [shingles(t) for t in batch.column("text").to_pylist()]
-            made = [pa.array(map(sketch, sets), pa.binary()), pa.array((parity(s, 64 * PARITY_WORDS).view(np.int64) for s in sets), pa.list_(pa.int64()))]
-            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("text"), *made], ["node", "text", "sketch", "parity"])
-
-    sources = texts.join(members, "doc_id").select("node", "text").mapInArrow(sketches, "node long, text string, sketch binary, parity array<long>")
-    sources = materialize(sources, "candidates", compression="zstd")
-    links = materialize(_verified(star, sources), "links")
+    sketches = described.select("doc_id", "node", "sketch", "parity").join(members, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"])
+    sketches = materialize(sketches, "sketches")
+    links = materialize(_verified(star, sketches, texts), "links")
     groups = connect(links)
 
     def grouped(name: str = "node") -> DataFrame:
@@ -231,7 +233,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         stars = materialize(stars, "open-entries", compression="zstd")
         entries = stars.select("key", "node", "size", "first", "first_size")
         star = stars.where("group <> centre.group").where(_sizes_allow("size", "centre.size")).select(F.least("centre.node", "node").alias("a"), F.greatest("centre.node", "node").alias("b"))
-        links = materialize(links.unionByName(_verified(star.distinct(), sources)), "links")
+        links = materialize(links.unionByName(_verified(star.distinct(), sketches, texts)), "links")
         groups = connect(links)
 
     # Of each entry, nodes outside the first one's group meet all that are not in theirs.
@@ -240,13 +242,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Their parity bits differ in too many places for a link in most cases, so few of these become pairs.
     bits = [F.get("parity", F.lit(i)).alias(f"bits{i}") for i in range(PARITY_WORDS)]
     apart = grouped.where(F.col("group") != F.col("first_group")).select("key", "node", F.col("size").alias("other_size"), F.col("group").alias("other_group"))
-    met = grouped.where("node <> first").join(apart.select("key").distinct(), "key", "left_semi").join(sources.select("node", *bits), "node")
-    apart = apart.join(sources.select("node", *(b.alias(f"other_bits{i}") for i, b in enumerate(bits))), "node").withColumnRenamed("node", "other")
+    met = grouped.where("node <> first").join(apart.select("key").distinct(), "key", "left_semi").join(sketches.select("node", *bits), "node")
+    apart = apart.join(sketches.select("node", *(b.alias(f"other_bits{i}") for i, b in enumerate(bits))), "node").withColumnRenamed("node", "other")
     differing = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
     near = differing * (100 + LEAST_PERCENT) <= (F.col("size") + F.col("other_size")) * (100 - LEAST_PERCENT)
     open_pairs = apart.join(met, (apart["key"] == met["key"]) & (F.col("group") != F.col("other_group")) & _sizes_allow("size", "other_size") & near)
     pairs = open_pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    more = materialize(_verified(pairs, sources), "links")
+    more = materialize(_verified(pairs, sketches, texts), "links")
     groups = connect(links.unionByName(more))
 
     labelled = documents.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
@@ -258,15 +260,22 @@ def _sizes_allow(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * LEAST_PERCENT
 
 
-def _verified(pairs: DataFrame, sources: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose texts are linked. Small sketches rule most others out before whole texts travel."""
-    possible = _compared(pairs, sources.select("node", F.col("sketch").alias("data")), lambda data: data, may_link)
-    return _compared(possible, sources.select("node", F.col("text").alias("data")), shingles, linked)
+def _verified(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` whose texts are linked. Sketches rule most others out before whole texts travel."""
+
+    def own_shingles(node: int, text: str | None) -> np.ndarray | None:
+        found = shingles(text)
+        return found if _node(found) == node else None  # another text under a repeated doc_id
+
+    ids = sketches.select("node", "doc_id")
+    possible = _compared(pairs, sketches.select("node", F.col("sketch").alias("data")), "node", lambda wanted: wanted, lambda node, data: data, may_link)
+    return _compared(possible, texts.select("doc_id", F.col("text").alias("data")), "doc_id", lambda wanted: wanted.join(ids, "node"), own_shingles, linked)
 
 
-def _compared(pairs: DataFrame, sources: DataFrame, read, test) -> DataFrame:
+def _compared(pairs: DataFrame, sources: DataFrame, by: str, located, read, test) -> DataFrame:
     """The pairs whose data, once read, pass the test.
 
+    ``located`` adds the column ``by``, under which ``sources`` keeps a node's data.
     Each ``b`` travels to its ``a``; an ``a`` with many partners is sent to several
     tasks, and a task holds two nodes' data at a time.
     """
@@ -275,16 +284,21 @@ def _compared(pairs: DataFrame, sources: DataFrame, read, test) -> DataFrame:
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / STAR_ROWS).alias("parts"))
     pairs = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
     centres = pairs.select("a", "part", F.lit(None).cast("long").alias("b"), F.col("a").alias("node")).distinct()
-    rows = sources.join(sent(centres.unionByName(pairs.withColumn("node", F.col("b")))), "node").drop("node")
+    rows = sources.join(sent(located(centres.unionByName(pairs.withColumn("node", F.col("b"))))), by)
 
     def compare(batches):
         centre, own = None, None
         for batch in batches:
             kept = []
             for a, part, b, data in zip(*(batch.column(c).to_pylist() for c in ("a", "part", "b", "data"))):
+                if b is not None and centre != (a, part):
+                    continue
+                found = read(a if b is None else b, data)
+                if found is None:
+                    continue
                 if b is None:
-                    centre, own = (a, part), read(data)
-                elif centre == (a, part) and test(own, read(data)):
+                    centre, own = (a, part), found
+                elif test(own, found):
                     kept.append((a, b))
             yield pa.RecordBatch.from_arrays([pa.array((p[i] for p in kept), pa.int64()) for i in (0, 1)], ["a", "b"])
 
