@@ -13,10 +13,9 @@ def connect(links: DataFrame) -> DataFrame:
 
     ``links`` has columns ``a`` and ``b``. Each round first hangs every node's larger
     neighbours, then its smaller ones, under the smallest node in sight, so paths
-    shrink quickly; it ends when every link points straight to its group's smallest node.
+    shrink quickly; it ends when every node has one link, to a node that has none itself.
     """
-    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    state = None
+    links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
@@ -25,7 +24,7 @@ def connect(links: DataFrame) -> DataFrame:
         joined = links.join(least, "a")
         links = joined.select("b", "low").where("b <> low").union(least.select("a", "low")).distinct().toDF("a", "b")
         links = materialize(links, "components")
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == state:
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(links.select("b", F.lit(0), F.lit(1)))
+        ends = ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+        if ends.where("up + down > 1").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("group"))
-        state = now

@@ -36,8 +36,8 @@ PAIRED_SIZE = 128
 COUNT_GROUP, LEAST_COUNT = 4_000_000, 4
 #: 64-bit words of the parity bits that nodes of one entry are compared by before they count as a pair.
 PARITY_WORDS = 16
-#: Times that entries are compared with another of their nodes before their open pairs are.
-STAR_TURNS = 1
+#: While entries leave more open pairs than this for each of their rows, they are compared with another of their nodes, so many times at most.
+OPEN_PAIRS, STAR_TURNS = 20, 3
 #: Pairs that are sent to all tasks, about 50 bytes each, so that texts stay where they are; more are joined by a shuffle.
 SENT_PAIRS = 500_000
 #: Members compared with one copy of an entry's first node.
@@ -227,6 +227,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # Other nodes take the first one's place in turn, among entries whose nodes are not all connected yet.
     for turn in range(STAR_TURNS):
+        if _open_pairs(grouped()) <= OPEN_PAIRS:
+            break
         centre = F.min_by(F.struct("node", "size", "group"), F.xxhash64("node", F.lit(turn)))
         centres = grouped().groupBy("key").agg(centre.alias("centre"), F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
         stars = grouped().join(centres.select("key", "centre"), "key")
@@ -256,6 +258,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return labelled.join(first, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _open_pairs(grouped: DataFrame) -> float:
+    """Pairs of nodes that share an entry but no group, for each row of the entries."""
+    parts = grouped.groupBy("key", "group").agg(F.count("*").cast("double").alias("n"))
+    entries = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("joined"))
+    return entries.agg(F.sum(F.col("n") * F.col("n") - F.col("joined")) / 2 / F.sum("n")).first()[0] or 0.0
+
+
 def _sizes_allow(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * LEAST_PERCENT
 
