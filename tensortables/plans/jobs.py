@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import atlas, batching, cleaning, logs, metrics, models, noise, tensors
+from ..operators import atlas, batching, cleaning, coverage, logs, metrics, models, noise, tensors
 from ..operators import images as image_ops
 from ..functions.schedules import sinusoidal_encoding
 from ..session import read_table, work_dir
@@ -307,3 +307,8 @@ def export_atlas_tiles(spark: SparkSession, base: str, side: int = atlas.DEFAULT
     tiles = atlas.atlas_tiles(atlas.atlas_mosaic(layout, samples), width, height, side).checkpoint(eager=True)
     png_files.write_png_files(tiles, out)
     return tiles
+
+
+def artist_coverage(spark: SparkSession, base: str) -> DataFrame:
+    """Files and training rows of every artist, and artists or keys that lack the other side."""
+    return coverage.artist_coverage(_t(spark, base, "artists"), _t(spark, base, "image_files"), _t(spark, base, "train_tensors"))
