@@ -125,16 +125,19 @@ def train_denoiser(spark: SparkSession, base: str, epochs: int = 3, batch_size:
     return training.train(rows, folder, run_id=int(latest[0]["run_id"]) if latest else 1, cfg=cfg, state=state)
 
 
-def ingest_image_folder(spark: SparkSession, base: str, side: int = 256) -> DataFrame:
-    """The tensor table built once from the image folder (side 256), after a sheet preview."""
+def ingest_image_folder(spark: SparkSession, base: str, side: int = 256, target: str | None = None) -> DataFrame:
+    """The tensor table built once from the image folder (side 256), after a sheet preview.
+
+    A completed table at ``target`` is reused; without a target the table gets a new folder.
+    """
     files = read_table(spark, base, "image_files")
-    return ingest.ingest_image_folder(files, work_dir(spark, "tensors"), side, metadata=read_table(spark, base, "artists"))
+    return ingest.ingest_image_folder(files, target or work_dir(spark, "tensors"), side, metadata=read_table(spark, base, "artists"))
 
 
-def materialize_tensors_once(spark: SparkSession, base: str, side: int = 256) -> DataFrame:
-    """The tensor table at a target, built only when no completed copy exists."""
+def materialize_tensors_once(spark: SparkSession, base: str, side: int = 256, target: str | None = None) -> DataFrame:
+    """The tensor table at ``target`` (a new folder without one), built only when no completed copy exists."""
     files = read_table(spark, base, "image_files")
-    return ingest.materialize_tensors(spark, files, work_dir(spark, "tensors-once"), side)
+    return ingest.materialize_tensors(spark, files, target or work_dir(spark, "tensors-once"), side)
 
 
 def prepare_training_set(spark: SparkSession, base: str, side: int = 256) -> DataFrame:
@@ -149,7 +152,7 @@ def clean_duplicate_artist(spark: SparkSession, base: str) -> DataFrame:
     return ingest.clean_duplicate_artist(files, work_dir(spark, "cleaning"))
 
 
-def ingest_and_train(spark: SparkSession, base: str, side: int = 32, epochs: int = 2, batch_size: int = 256) -> DataFrame:
+def ingest_and_train(spark: SparkSession, base: str, side: int = 256, epochs: int = 2, batch_size: int = 256) -> DataFrame:
     """Preview the sheet, build the tensor table once (side ``side``), then train on it."""
     files = read_table(spark, base, "image_files")
     work = work_dir(spark, "ingest-and-train")

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from tensortables.plans import generation
 from tensortables.plans.ingest import ingest_folder
 
 
@@ -22,3 +23,12 @@ def test_every_format_is_ingested(spark, tmp_path):
     for r in rows:
         pixels = (np.array(r["data"]).reshape(4, 4, 3) + 1) / 2 * 255
         assert np.abs(pixels - [0x33, 0x66, 0xCC]).max() <= 8
+
+
+def test_jobs_reuse_a_finished_table(spark, sf01, tmp_path):
+    target = tmp_path / "tensors"
+    first = generation.materialize_tensors_once(spark, sf01, side=4, target=str(target)).count()
+    files = sorted(target.rglob("*"))
+    assert generation.materialize_tensors_once(spark, sf01, side=4, target=str(target)).count() == first > 0
+    assert generation.ingest_image_folder(spark, sf01, side=4, target=str(target)).count() == first
+    assert sorted(target.rglob("*")) == files
