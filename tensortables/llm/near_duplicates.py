@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tensortables.llm.components import connect
+from tensortables.llm.components import connect, in_few_tasks
 from tensortables.session import materialize
 
 #: Words of a shingle, and the least overlap of linked sets in hundredths of their union.
@@ -42,6 +42,8 @@ OPEN_PAIRS, STAR_TURNS = 20, 3
 SENT_PAIRS = 500_000
 #: Members compared with one copy of an entry's first node.
 STAR_ROWS = 512
+#: Pairs that one task compares, where there are more partitions than these need.
+TASK_PAIRS = 2_000
 
 _rng = np.random.Generator(np.random.PCG64(5))
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -219,48 +221,56 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     members = entries.select("node").distinct().join(documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
     sketches = described.select("doc_id", "node", "sketch", "parity").join(members, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"])
     sketches = materialize(sketches, "sketches")
-    links = materialize(_verified(star, sketches, texts), "links")
-    groups = connect(links)
-
-    def grouped(name: str = "node") -> DataFrame:
-        return entries.join(groups.withColumnRenamed("node", name), name, "left").withColumn("group", F.coalesce("group", name))
+    groups = connect(materialize(_verified(star, sketches, texts), "links"))
+    entries = _open_entries(entries.select("key", "node", "size", (F.col("first") == F.col("node")).alias("is_first")), groups)
 
     # Other nodes take the first one's place in turn, among entries whose nodes are not all connected yet.
+    # A turn that leaves most pairs open shows that these are not near copies, which further turns would not change.
+    before = float("inf")
     for turn in range(STAR_TURNS):
-        if _open_pairs(grouped()) <= OPEN_PAIRS:
+        left = _open_pairs(entries)
+        if left <= OPEN_PAIRS or left > before / 2:
             break
-        centre = F.min_by(F.struct("node", "size", "group"), F.xxhash64("node", F.lit(turn)))
-        centres = grouped().groupBy("key").agg(centre.alias("centre"), F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-        stars = grouped().join(centres.select("key", "centre"), "key")
-        stars = materialize(stars, "open-entries", compression="zstd")
-        entries = stars.select("key", "node", "size", "first", "first_size")
-        star = stars.where("group <> centre.group").where(_sizes_allow("size", "centre.size")).select(F.least("centre.node", "node").alias("a"), F.greatest("centre.node", "node").alias("b"))
-        links = materialize(links.unionByName(_verified(star.distinct(), sketches, texts)), "links")
-        groups = connect(links)
+        before = left
+        centres = entries.groupBy("key").agg(F.min_by(F.struct("node", "size", "group"), F.xxhash64("node", F.lit(turn))).alias("centre"))
+        star = entries.join(centres, "key").where("group <> centre.group").where(_sizes_allow("size", "centre.size"))
+        star = star.select(F.least("centre.node", "node").alias("a"), F.greatest("centre.node", "node").alias("b")).distinct()
+        groups = _connect_more(groups, _verified(star, sketches, texts))
+        entries = _open_entries(entries.drop("group", "first_group"), groups)
 
     # Of each entry, nodes outside the first one's group meet all that are not in theirs.
-    first_groups = groups.select(F.col("node").alias("first"), F.col("group").alias("first_group"))
-    grouped = grouped().join(first_groups, "first", "left").withColumn("first_group", F.coalesce("first_group", "first"))
     # Their parity bits differ in too many places for a link in most cases, so few of these become pairs.
     bits = [F.get("parity", F.lit(i)).alias(f"bits{i}") for i in range(PARITY_WORDS)]
-    apart = grouped.where(F.col("group") != F.col("first_group")).select("key", "node", F.col("size").alias("other_size"), F.col("group").alias("other_group"))
-    met = grouped.where("node <> first").join(apart.select("key").distinct(), "key", "left_semi").join(sketches.select("node", *bits), "node")
+    apart = entries.where("group <> first_group").select("key", "node", F.col("size").alias("other_size"), F.col("group").alias("other_group"))
     apart = apart.join(sketches.select("node", *(b.alias(f"other_bits{i}") for i, b in enumerate(bits))), "node").withColumnRenamed("node", "other")
+    met = entries.where("not is_first").select("key", "node", "size", "group").join(sketches.select("node", *bits), "node")
     differing = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
     near = differing * (100 + LEAST_PERCENT) <= (F.col("size") + F.col("other_size")) * (100 - LEAST_PERCENT)
     open_pairs = apart.join(met, (apart["key"] == met["key"]) & (F.col("group") != F.col("other_group")) & _sizes_allow("size", "other_size") & near)
     pairs = open_pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-    more = materialize(_verified(pairs, sketches, texts), "links")
-    groups = connect(links.unionByName(more))
+    groups = _connect_more(groups, _verified(pairs, sketches, texts))
 
     labelled = documents.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     first = labelled.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(first, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
-def _open_pairs(grouped: DataFrame) -> float:
+def _open_entries(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries whose nodes are not all connected, each row with its node's ``group`` and the first node's, ``first_group``."""
+    grouped = entries.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
+    spans = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.max(F.when(F.col("is_first"), F.col("group"))).alias("first_group"))
+    still_open = grouped.join(spans.where("low <> high").select("key", "first_group"), "key")
+    return materialize(in_few_tasks(still_open, entries.count()), "open-entries", compression="zstd")
+
+
+def _connect_more(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups that further links ``a, b`` make of these."""
+    return connect(groups.toDF("a", "b").unionByName(materialize(links, "links")))
+
+
+def _open_pairs(entries: DataFrame) -> float:
     """Pairs of nodes that share an entry but no group, for each row of the entries."""
-    parts = grouped.groupBy("key", "group").agg(F.count("*").cast("double").alias("n"))
+    parts = entries.groupBy("key", "group").agg(F.count("*").cast("double").alias("n"))
     entries = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("joined"))
     return entries.agg(F.sum(F.col("n") * F.col("n") - F.col("joined")) / 2 / F.sum("n")).first()[0] or 0.0
 
@@ -289,7 +299,8 @@ def _compared(pairs: DataFrame, sources: DataFrame, by: str, located, read, test
     tasks, and a task holds two nodes' data at a time.
     """
     pairs = materialize(pairs, "pairs")
-    sent = F.broadcast if pairs.count() <= SENT_PAIRS else lambda rows: rows
+    count = pairs.count()
+    sent = F.broadcast if count <= SENT_PAIRS else lambda rows: rows
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / STAR_ROWS).alias("parts"))
     pairs = pairs.join(parts, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part"))
     centres = pairs.select("a", "part", F.lit(None).cast("long").alias("b"), F.col("a").alias("node")).distinct()
@@ -312,4 +323,4 @@ def _compared(pairs: DataFrame, sources: DataFrame, by: str, located, read, test
             yield pa.RecordBatch.from_arrays([pa.array((p[i] for p in kept), pa.int64()) for i in (0, 1)], ["a", "b"])
 
     placed = rows.select("a", "part", "b", "data").repartition("a", "part").sortWithinPartitions("a", "part", F.asc_nulls_first("b"))
-    return placed.mapInArrow(compare, "a long, b long")
+    return in_few_tasks(placed.mapInArrow(compare, "a long, b long"), count, TASK_PAIRS)
