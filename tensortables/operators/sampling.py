@@ -145,11 +145,14 @@ def sample(requests: DataFrame, model_weights: DataFrame, keep_steps: tuple[int,
     """``sample_id, t, frame, activation`` for each request and kept step.
 
     ``activation`` is set on the row of the smallest kept step when ``hook_step`` is
-    given (or on a frame-less row at ``hook_step`` when no frame is kept).
+    given (or on a frame-less row at ``hook_step`` when no frame is kept). A request
+    for a model that is not stored is an error.
     """
     models = model_rows(model_weights)
     compact = spread(requests.select("sample_id", "model_id", "seed", "height", "width"), "sample_id", 64)
-    joined = compact.join(F.broadcast(models), "model_id")
+    joined = compact.join(F.broadcast(models), "model_id", "left")
+    unknown = F.raise_error(F.concat(F.lit("no stored model "), F.coalesce(F.col("model_id").cast("string"), F.lit("null"))))
+    joined = joined.withColumn("scale", F.coalesce("scale", unknown.cast("array<double>")))
     return joined.select("sample_id", "seed", "height", "width", "scale", "shift").mapInArrow(
         _sampler(steps, kind, tuple(sorted(set(keep_steps), reverse=True)), hook_step), FRAME_SCHEMA
     )

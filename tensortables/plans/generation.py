@@ -104,8 +104,10 @@ def generate_atlas(spark: SparkSession, base: str, keep_t: int = 1) -> DataFrame
 def train_denoiser(spark: SparkSession, base: str, epochs: int = 3, batch_size: int = 256) -> DataFrame:
     """Train the affine predictor on the valid stored tensors, one checkpoint per epoch.
 
-    Starts from the latest complete saved state of the most recent run in
-    ``checkpoints`` when its state has the affine model's 20 values.
+    Continues the most recent run in ``checkpoints`` from its latest complete state, at
+    the next epoch, for ``epochs`` more; without saved states it starts anew. A state
+    that isn't the affine model's 20 values is an error. AdamW's moments are not in that
+    table, so these and the step count that corrects them start at zero.
     """
     rows = passing_tensors(spark, base)
     folder = work_dir(spark, "train-checkpoints")
@@ -114,14 +116,16 @@ def train_denoiser(spark: SparkSession, base: str, epochs: int = 3, batch_size:
 
     latest = resume_points(saved).join(saved.select("checkpoint_id", "saved_at"), "checkpoint_id").orderBy(F.desc("saved_at")).limit(1).collect()
     state = None
-    if latest and latest[0]["model_state"] is not None and len(latest[0]["model_state"]) == 2 * training.N_BUCKETS:
+    if latest:
         import numpy as np
 
         r = latest[0]
+        if len(r["model_state"]) != 2 * training.N_BUCKETS:
+            raise ValueError(f"checkpoint {r['checkpoint_id']} holds {len(r['model_state'])} values, not {2 * training.N_BUCKETS}")
         state = training.TrainState(params=np.array(r["model_state"], dtype=np.float64), lr=float(r["lr"]),
                                     best_loss=float("inf") if r["best_loss"] is None else float(r["best_loss"]),
-                                    bad_epochs=int(r["bad_epochs"] or 0), next_epoch=0)
-    cfg = training.TrainConfig(epochs=epochs, batch_size=batch_size)
+                                    bad_epochs=int(r["bad_epochs"] or 0), next_epoch=int(r["next_epoch"] or 0))
+    cfg = training.TrainConfig(epochs=epochs + (state.next_epoch if state else 0), batch_size=batch_size)
     return training.train(rows, folder, run_id=int(latest[0]["run_id"]) if latest else 1, cfg=cfg, state=state)
 
 

@@ -1,6 +1,7 @@
 """Sampling: repeatable per seed, independent of partitioning, frames in [0, 1]."""
 
 import numpy as np
+import pytest
 
 from tensortables.operators import sampling
 
@@ -50,3 +51,9 @@ def test_any_model_path_matches_the_stored_affine_model(spark):
     assert stored.keys() == generic.keys()
     for k in stored:
         assert np.allclose(stored[k], generic[k], atol=1e-6)
+
+
+def test_request_for_an_unknown_model_is_an_error(spark):
+    req = spark.createDataFrame([(1, 7002, 11, 2, 2), (2, 9999, 11, 2, 2)], "sample_id bigint, model_id bigint, seed bigint, height int, width int")
+    with pytest.raises(Exception, match="no stored model 9999"):
+        sampling.sample(req, _weights(spark), keep_steps=(0,), steps=5).collect()
