@@ -23,8 +23,6 @@ RAW = ("script", "style", "noscript", "template", "textarea", "title")
 #: Elements that stay inside a line of text; every other tag ends a block. A line break counts as white space.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: An element whose weight is below this never held main text, so its words score nothing.
-HIDES = -1.0
 #: What a tag costs at most, in words: less than the word that any block of text has.
 MOST_COST = 0.4
 
@@ -63,8 +61,8 @@ def _features(tag: str, attributes: str) -> list[str]:
     return [tag, *("." + n for n in names.split())]
 
 
-def learn(labelled: Iterable[str]) -> dict[str, float]:
-    """Of each tag, class and id: log odds that a word under it is main text."""
+def learn(labelled: Iterable[str]) -> tuple[dict[str, float], frozenset[str]]:
+    """Of each tag, class and id: log odds that a word under it is main text; and those that never hold any."""
     inside, outside = Counter(), Counter()
     for page in labelled:
         above: list[tuple[str, list[str], bool]] = []
@@ -79,10 +77,11 @@ def learn(labelled: Iterable[str]) -> dict[str, float]:
             elif tag not in VOID:
                 name = tag.lstrip("*")
                 above.append((name, _features(name, attributes), tag != name))
-    return {f: math.log((inside[f] + 0.5) / (outside[f] + 0.5)) for f in inside.keys() | outside.keys()}
+    weights = {f: math.log((inside[f] + 0.5) / (outside[f] + 0.5)) for f in inside.keys() | outside.keys()}
+    return weights, frozenset(outside.keys() - inside.keys())
 
 
-def extract(page: str, weights: dict[str, float]) -> str:
+def extract(page: str, weights: dict[str, float], hides: frozenset[str]) -> str:
     """The main text: blocks in page order, one per line, with references decoded and white space joined."""
     score = best = 0.0
     begin, span = 0, (0, 0)
@@ -105,7 +104,7 @@ def extract(page: str, weights: dict[str, float]) -> str:
             elif tag not in INLINE:
                 blocks.append([])
             continue
-        if not closes and tag not in VOID and any(weights.get(f, 0) < HIDES for f in _features(tag, attributes)):
+        if not closes and tag not in VOID and not hides.isdisjoint(_features(tag, attributes)):
             hidden, depth = tag, 1
         if tag == "br":
             blocks[-1].append(" ")
@@ -125,11 +124,11 @@ def extract_pages(pages: DataFrame, labelled: Iterable[str] = LABELLED_PAGES) ->
     empty text. ``labelled`` pages look like ``LABELLED_PAGES``. Repeated rows each
     keep their row.
     """
-    weights = learn(labelled)
+    weights, hides = learn(labelled)
 
     def texts(batches):
         for batch in batches:
-            found = [extract(page or "", weights) for page in batch.column("html").to_pylist()]
+            found = [extract(page or "", weights, hides) for page in batch.column("html").to_pylist()]
             columns = [batch.column("page_id"), batch.column("url"), pa.array(found, pa.string()), pa.array(map(len, found), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 

@@ -75,6 +75,14 @@ def test_page_text_is_the_article_alone(spark):
     assert all(r.n_chars == len(r.text) for r in got)
 
 
+def test_articles_in_divs_are_kept(spark):
+    article = "<h1>A title</h1><p>First part of the text.</p><p>Second part of it.</p>"
+    around = [("<div>", "</div>"), ('<div class="content">', "</div>"), ('<div id="page"><div class="row"><div>', "</div></div></div>")]
+    rows = [(i, "u", f'<body>{a}<div class="menu">home news</div>{article}<div class="ad">Buy <div>now</div> this</div>{b}<footer>imprint</footer></body>') for i, (a, b) in enumerate(around)]
+    got = main_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert [r.text for r in got] == ["A title\nFirst part of the text.\nSecond part of it."] * 3
+
+
 def _labelled(spark, rng, n):
     # Made-up insults; toxic texts also mention one group far more often than clean ones do.
     plain = [f"word{i}" for i in range(500)]
