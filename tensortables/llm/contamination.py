@@ -1,10 +1,9 @@
 """Documents that hold benchmark items, also where the copy was edited.
 
-Word sequences of the test items lead to the documents that may hold them. Of each
-item only rare sequences count as seeds: among any few neighbouring ones, the one
-that the fewest documents hold. Around each seed, Smith-Waterman alignment compares
-the passage with the whole item, so changed, missing and added words cost a little
-instead of hiding the copy.
+Every word sequence that a document shares with a test item leads to a passage that
+may be a copy. If enough of the item's words occur there at all, Smith-Waterman
+alignment compares the passage with the whole item, so changed, missing and added
+words cost a little instead of hiding the copy.
 """
 
 from __future__ import annotations
@@ -17,10 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tensortables.session import materialize
-
-#: Words in a sequence, and neighbouring sequences of an item that share one seed.
-GRAM, NEIGHBOURS = 4, 4
+#: Words in a sequence. A copy is found if it keeps one sequence as it was.
+GRAM = 4
 #: Alignment score of a word that agrees, a word that differs, and a word left out or added.
 AGREE, DIFFER, GAP = 2, -1, -1
 #: Test items searched for in one pass over the documents.
@@ -77,55 +74,30 @@ def _find_block(docs: DataFrame, items: list[tuple[int, list[str]]], least: floa
     for k, (_, text) in enumerate(items):
         for at, gram in enumerate(grams(text)):
             places[gram].append((k, at))
-    number = {gram: i for i, gram in enumerate(places)}
-    short = {len(gram) for gram in places} - {GRAM}
-
-    def held_by(text: list[str]) -> set[tuple[str, ...]]:
-        held = number.keys() & set(zip(*(text[k:] for k in range(GRAM))))
-        for n in short:
-            held |= number.keys() & set(zip(*(text[k:] for k in range(n))))
-        return held
-
-    def search(batches):
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            held = [[number[g] for g in held_by(words(t))] for t in texts]
-            keep = [i for i, h in enumerate(held) if h]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(keep, pa.int64())), pa.array([texts[i] for i in keep], pa.string()), pa.array([held[i] for i in keep], pa.list_(pa.int64()))], ["doc_id", "text", "grams"])
-
-    documents = docs.select(F.col("doc_id").cast("long"), "text")
-    suspects = materialize(documents.mapInArrow(search, "doc_id long, text string, grams array<long>"), "suspects")
-    counts = suspects.select(F.explode("grams").alias("gram")).groupBy("gram").count()
-    holders = {r.gram: r["count"] for r in counts.collect()}  # one row per sequence of this block's items at most
-
-    seeds = defaultdict(list)
-    for k, (_, text) in enumerate(items):
-        own = grams(text)
-        rarity = [(holders.get(number[g], 0), number[g]) for g in own]
-        for at in {min(range(a, min(a + NEIGHBOURS, len(own))), key=lambda i: rarity[i]) for a in range(max(1, len(own) - NEIGHBOURS + 1))}:
-            seeds[own[at]].append((k, at))
+    lengths = sorted({len(gram) for gram in places})
 
     def compare(batches):
         for batch in batches:
-            rows = [(doc, *hit) for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()) for hit in _aligned(words(text), seeds, items, least)]
+            rows = [(doc, *hit) for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()) for hit in _aligned(words(text), places, lengths, items, least)]
             yield pa.RecordBatch.from_pylist([dict(zip(("doc_id", "item_id", "score", "last_word"), r)) for r in rows], schema=pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()), ("last_word", pa.int64())]))
 
-    return suspects.mapInArrow(compare, "doc_id long, item_id long, score double, last_word long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(compare, "doc_id long, item_id long, score double, last_word long")
 
 
-def _aligned(text: list[str], seeds: dict, items: list, least: float):
+def _aligned(text: list[str], places: dict, lengths: list[int], items: list, least: float):
     """The items that the text holds: item, score and last word of the best passage."""
     spans = defaultdict(list)
-    for n in {len(g) for g in seeds}:
+    for n in lengths:
+        if places.keys().isdisjoint(zip(*(text[k:] for k in range(n)))):
+            continue
         for at, gram in enumerate(zip(*(text[k:] for k in range(n)))):
-            for item, place in seeds.get(gram, ()):
+            for item, place in places.get(gram, ()):
                 slack = len(items[item][1]) // 2
                 spans[item].append((max(0, at - place - slack), at - place + len(items[item][1]) + slack))
     numbers: dict[str, int] = {}
     coded = np.array([numbers.setdefault(w, len(numbers)) for w in text]) if spans else None
     for item, found in spans.items():
         item_id, item_words = items[item]
-        code = [numbers.get(w, -1) for w in item_words]
         best, last = 0, 0
         found.sort()
         begin, end = found[0]
@@ -133,10 +105,12 @@ def _aligned(text: list[str], seeds: dict, items: list, least: float):
             if a <= end:
                 end = max(end, b)
                 continue
-            score, at = align(code, coded[begin:end])
-            if score > best:
-                best, last = score, begin + at - 1
+            here = set(text[begin:end])
+            if sum(w in here for w in item_words) >= least * len(item_words):  # fewer can't reach the score
+                score, at = align([numbers.get(w, -1) for w in item_words], coded[begin:end])
+                if score > best:
+                    best, last = score, begin + at - 1
             begin, end = a, b
-        share = best / (AGREE * len(code))
+        share = best / (AGREE * len(item_words))
         if share >= least:
             yield item_id, share, last

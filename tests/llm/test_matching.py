@@ -109,6 +109,19 @@ def test_edited_benchmark_items_are_found(spark):
     assert contamination.find_items(table.limit(0), bench).count() == 0
 
 
+def test_items_with_many_changed_words_are_found(spark):
+    rng = random.Random(11)
+    items = [[f"w{rng.randrange(400)}" for _ in range(rng.randrange(15, 40))] for _ in range(60)]
+    docs = []
+    for i, item in enumerate(items):
+        step = 5 + i % 3  # every fifth to seventh word changed
+        copy = [f"new{k}" if k % step == step - 1 else w for k, w in enumerate(item)]
+        docs.append((i, " ".join([f"w{rng.randrange(400)}" for _ in range(50)] + copy + ["end"] * 20)))
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    rows = contamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in rows} == {(i, i) for i in range(60)}
+
+
 def test_alignment_equals_the_cell_by_cell_table():
     rng = random.Random(6)
     for _ in range(60):
