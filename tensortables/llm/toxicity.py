@@ -81,11 +81,11 @@ def fit(labelled: DataFrame, rows: int = FIT_ROWS, swap_penalty: float = 1.0) ->
         for batch in batches:
             for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
                 found[toxic].update({s for w in words(text or "") for s in signs(w)} | {""})
-        names = [s for s in found[0].keys() | found[1].keys() if not s or found[0][s] + found[1][s] > 1]
+        names = list(found[0].keys() | found[1].keys())
         yield pa.RecordBatch.from_pydict({"sign": names, "clean": [found[0][s] for s in names], "toxic": [found[1][s] for s in names]})
 
     counts = sample.mapInArrow(count, "sign string, clean long, toxic long").groupBy("sign").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-    counts = counts.persist()
+    counts = counts.where("sign = '' or clean + toxic > 1").persist()
     total = counts.where("sign = ''").first()
     if total is None or not total.clean or not total.toxic:
         counts.unpersist()

@@ -112,6 +112,13 @@ def test_toxicity_model_ignores_group_names(spark):
     assert scores[4] == scores[5] < 0.5
 
 
+def test_toxicity_model_is_alike_however_rows_are_dealt(spark):
+    labelled = _labelled(spark, random.Random(10), 400)
+    model = toxicity.fit(labelled.repartition(200))
+    assert {"zorgish", "zorgful", "grumptic"} <= model.weights.keys()
+    assert model.weights.keys() == toxicity.fit(labelled.coalesce(1)).weights.keys()
+
+
 def test_toxicity_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
