@@ -19,7 +19,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str, limit: int =
     digest of its file. Texts whose pair of digests has no stored count are
     encoded, once per distinct text, and appended to the cache; the counts of all
     documents are then read from it. A null text counts as empty (0 tokens).
-    Repeated rows each keep their row; columns other than ``doc_id`` and ``text``
+    Repeated rows and rows without ``doc_id`` each keep their row; columns other than ``doc_id`` and ``text``
     are ignored.
 
     Returns ``doc_id, n_bytes, n_tokens, over_limit``.
@@ -36,7 +36,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str, limit: int =
     wanted = keyed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     if exists(spark, cache):
         wanted = wanted.join(stored(), "digest", "left_anti")
-    misses = texts.join(wanted, ["doc_id", "digest"], "left_semi").select("digest", "text")
+    # A text that only rows without doc_id hold is found by its digest alone.
+    nameless = texts.where("doc_id is null").dropDuplicates(["digest"]).join(wanted.where("doc_id is null"), "digest", "left_semi")
+    misses = texts.join(wanted, ["doc_id", "digest"], "left_semi").select("digest", "text").unionByName(nameless.select("digest", "text"))
 
     def encode(batches):
         encoder = tokenizer.load(tokenizer_path)

@@ -58,6 +58,16 @@ def test_counts_come_from_the_cache(spark, docs, path, expected):
     assert token_counts.count_tokens(docs.limit(0), path, cache).count() == 0
 
 
+def test_rows_without_an_id_are_counted(spark, path):
+    rows = [(None, "only here"), (None, "only here"), (None, "shared"), (1, "shared"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cache = work_dir(spark, "test-counts")
+    for _ in range(2):
+        got = token_counts.count_tokens(docs, path, cache).collect()
+        assert sorted((r.doc_id or 0, r.n_bytes, r.n_tokens > 0) for r in got) == [(0, 0, False), (0, 6, True), (0, 9, True), (0, 9, True), (1, 6, True)]
+        assert spark.read.parquet(cache).count() == 3
+
+
 def test_variable_length_code_round_trip():
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], dtype=np.uint32)
     for n in range(len(values) + 1):
