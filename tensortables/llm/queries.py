@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tensortables.llm import contamination, knn_join, main_text, near_duplicates, packing, sharding, token_counts, token_files, toxicity
+from tensortables.llm import contamination, knn_join, main_text, mixing, near_duplicates, packing, sharding, token_counts, token_files, toxicity
 from tensortables.session import read_table, work_dir
 
 
@@ -69,3 +69,12 @@ def token_counts_by_document(spark: SparkSession, base: str) -> DataFrame:
 def document_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document's group of near duplicates."""
     return near_duplicates.near_duplicates(read_table(spark, base, "documents"))
+
+
+def mixed_sources(spark: SparkSession, base: str) -> DataFrame:
+    """A mix half as large again as all documents, with sources weighing 5, 2 and 1 in turn."""
+    docs = read_table(spark, base, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), place % 3 + 1)
+    weights = docs.select("source").distinct().select("source", weight.alias("weight"))
+    return mixing.mix(docs, weights, share=1.5, most=2)
