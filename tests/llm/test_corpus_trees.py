@@ -51,12 +51,13 @@ def test_one_document_is_its_own_root(spark):
     assert row.proof_sha256 == digest()
 
 
-def test_trie_of_odd_conversations(spark):
+@pytest.mark.parametrize("task_turns", [3, 100_000])
+def test_trie_of_odd_conversations(spark, task_turns):
     # Made-up turns: a common greeting, a null role and text, a repeated conversation and one without turns.
     hi, why = ("user", "hi there"), ("user", "why")
     talks = [(4, [hi, ("bot", "a b c")]), (3, [hi, ("bot", "a b c")]), (9, [hi]), (7, [why, (None, None)]), (7, [why, ("", "")]), (8, []), (2, None)]
     schema = "conv_id long, turns array<struct<role: string, text: string>>, depth int"
-    nodes = prefix_trie.prefix_trie(spark.createDataFrame([(*t, 0) for t in talks], schema))
+    nodes = prefix_trie.prefix_trie(spark.createDataFrame([(*t, 0) for t in talks], schema), task_turns)
     got = {(r.conv_id, r.depth): (r.parent_conv_id, r.n_convs, r.n_children, r.n_leaves, r.saved_tokens, r.ends_sha256) for r in nodes.collect()}
     assert got == {
         (2, 0): (None, 7, 2, 2, 2 * 2 + 3 + 1, digest("2,8")),
@@ -69,11 +70,11 @@ def test_trie_of_odd_conversations(spark):
 
 
 def test_many_equal_and_one_long_conversation(spark):
-    # 20,000 equal conversations fill several chunks of ids; one conversation has 12 turns.
+    # 20,000 equal conversations fill several chunks of ids; one conversation has 500 turns.
     turn = F.struct(F.lit("user").alias("role"), F.lit("one two").alias("text"))
     equal = spark.range(20_000).select(F.col("id").alias("conv_id"), F.array(turn).alias("turns"))
-    long = spark.range(1).select(F.lit(-1).cast("long").alias("conv_id"), F.array_repeat(turn, 12).alias("turns"))
+    long = spark.range(1).select(F.lit(-1).cast("long").alias("conv_id"), F.array_repeat(turn, 500).alias("turns"))
     nodes = {r.depth: r for r in prefix_trie.prefix_trie(equal.unionByName(long).repartition(7)).collect()}
-    assert sorted(nodes) == list(range(13))
+    assert sorted(nodes) == list(range(501))
     assert (nodes[1].n_convs, nodes[1].saved_tokens, nodes[2].n_convs) == (20_001, 40_000, 1)
     assert nodes[1].ends_sha256 == digest(",".join(map(str, range(20_000))))
