@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import atlas, embedding, neighbours, pca, sampling, training
 from ..session import read_table, work_dir
-from ..sources import png_files
+from ..sources import png_files, scans
 from . import ingest
 from .jobs import passing_tensors
 
@@ -144,6 +144,13 @@ def materialize_tensors_once(spark: SparkSession, base: str, side: int = 256, ta
     return ingest.materialize_tensors(spark, files, target or work_dir(spark, "tensors-once"), side)
 
 
+def ingest_original_scans(spark: SparkSession, base: str, side: int = 256) -> DataFrame:
+    """The tensor table of the original scans in all their formats; files that are no images are set aside."""
+    work = work_dir(spark, "scans")
+    tensors, _ = scans.ingest_scans(read_table(spark, base, "scan_files"), f"{work}/tables", f"{work}/files", side)
+    return tensors
+
+
 def prepare_training_set(spark: SparkSession, base: str, side: int = 256) -> DataFrame:
     """Cleaning, then ingest of the kept files only."""
     files = read_table(spark, base, "image_files")

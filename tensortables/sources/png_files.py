@@ -2,25 +2,18 @@
 
 Encoding (``encode_*``) is a pure, lazy DataFrame transformation giving
 ``file_name, png`` columns, so the bytes can be inspected or stored as a table.
-``write_png_files`` is the action that writes them: each task writes its rows to
-the output folder under a temporary name and renames it into place, so a retried
-task rewrites the same files instead of duplicating or truncating them. The
-folder must be reachable from every executor as a filesystem path (local disk in
-local mode, a shared mount on a cluster).
+``write_png_files`` is the action that writes them, through ``sources.file_sink``.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import arrays, png
-from ..session import local_path
+from .file_sink import write_files
 
 
 def _encode_pixel_batches(batches):
@@ -86,21 +79,6 @@ def encode_tensor_previews(tensors: DataFrame) -> DataFrame:
     return named.mapInArrow(_tensor_pixel_batches, "tensor_id bigint, file_name string, png binary")
 
 
-def _writer(folder: str):
-    def write(rows):
-        os.makedirs(folder, exist_ok=True)
-        for row in rows:
-            final = os.path.join(folder, row["file_name"])
-            tmp = os.path.join(folder, f".{row['file_name']}.{uuid.uuid4().hex}.tmp")
-            with open(tmp, "wb") as fh:
-                fh.write(row["png"])
-            os.replace(tmp, final)
-    return write
-
-
 def write_png_files(encoded: DataFrame, folder: str) -> None:
-    """Write every ``file_name, png`` row as a file in ``folder`` (created if missing)."""
-    path = local_path(folder)
-    if "://" in path:
-        raise ValueError(f"PNG files are written through a filesystem path; got {folder}")
-    encoded.select("file_name", "png").foreachPartition(_writer(path))
+    """Write every ``file_name, png`` row as a file in ``folder``, which may be on any filesystem."""
+    write_files(encoded.select("file_name", F.col("png").alias("content")), folder)

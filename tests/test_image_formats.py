@@ -1,9 +1,15 @@
 """A real folder of images in several formats becomes a tensor table without losing one."""
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from tensortables.functions import png
+from tensortables.operators.images import preprocess_images
 from tensortables.plans import generation
 from tensortables.plans.ingest import ingest_folder
+from tensortables.sources import file_sink, scans
+from tensortables.session import read_table
 
 
 def test_every_format_is_ingested(spark, tmp_path):
@@ -32,3 +38,36 @@ def test_jobs_reuse_a_finished_table(spark, sf01, tmp_path):
     assert generation.materialize_tensors_once(spark, sf01, side=4, target=str(target)).count() == first > 0
     assert generation.ingest_image_folder(spark, sf01, side=4, target=str(target)).count() == first
     assert sorted(target.rglob("*")) == files
+
+
+def test_stored_scans_are_tensors_or_set_aside(spark, sf01, tmp_path):
+    files = read_table(spark, sf01, "scan_files")
+    tensors, set_aside = scans.ingest_scans(files, str(tmp_path / "out"), str(tmp_path / "work"), side=8)
+    rows = {r.origin: r.data for r in tensors.collect()}
+    rest = {r.path: r.reason for r in set_aside.collect()}
+    stored = {r.path: bytes(r.content) for r in files.collect() if not r.path.rsplit("/", 1)[1].startswith(("_", "."))}
+    assert sorted([*rows, *rest]) == sorted(stored)
+    assert {p: "undecodable" if stored[p] else "empty" for p in rest} == rest
+    # PNG files that the library reads itself give the same tensors.
+    plain = {r.origin: r.data for r in preprocess_images(files, 8).collect()}
+    assert plain and all(np.allclose(rows[p], plain[p], atol=1e-6) for p in plain)
+    assert any(stored[p][:2] == b"\xff\xd8" for p in rows) and any(png.decode(stored[p]) is None for p in rows)
+
+
+def test_paths_of_any_length_and_letters_survive(spark, tmp_path):
+    # A made-up picture under odd names: long, accented, with signs that URLs escape, and twice with other bytes.
+    pixels = [np.full((2, 2, 3), v, dtype=np.uint8) for v in (10, 200)]
+    names = ["file:/s/" + "long%20name+é " * 60 + ".png", "file:/s/a b%41.jpg", "x"]
+    rows = [(n, png.encode_rgb(pixels[0])) for n in names] + [("x", png.encode_rgb(pixels[1])), ("none", None)]
+    got = scans.decode_files(spark.createDataFrame(rows, "path string, content binary"), str(tmp_path / "work"))
+    assert sorted((r.origin, bytes(r.data)[0]) for r in got.collect()) == sorted([(n, 10) for n in names] + [("x", 200)])
+
+
+def test_failed_write_leaves_no_file(spark, tmp_path):
+    rows = spark.range(40).repartition(4).select(F.concat(F.lit("sub/"), "id").alias("file_name"), F.encode(F.col("id").cast("string"), "UTF-8").alias("content"))
+    file_sink.write_files(rows, f"file:{tmp_path}/good")
+    assert {p.name: p.read_text() for p in (tmp_path / "good" / "sub").iterdir()} == {str(i): str(i) for i in range(40)}
+    broken = rows.withColumn("content", F.when(F.col("file_name") == "sub/17", F.raise_error(F.lit("broken row")).cast("binary")).otherwise(F.col("content")))
+    with pytest.raises(Exception, match="broken row"):
+        file_sink.write_files(broken, f"{tmp_path}/bad")
+    assert [p for p in (tmp_path / "bad").rglob("*") if p.is_file()] == []
