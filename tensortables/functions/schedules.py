@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,12 @@ def cosine_schedule(spark: SparkSession, steps: int = DEFAULT_STEPS, s: float =
     return _finish(spark.range(steps).select(t.cast("int").alias("t"), beta.alias("beta"), (f_t / f_0).alias("alpha_bar")))
 
 
+def cosine_arrays(steps: int = DEFAULT_STEPS, s: float = COSINE_OFFSET) -> tuple[np.ndarray, np.ndarray]:
+    """``beta`` and ``alpha_bar`` of the cosine schedule for every step, for loops inside tasks."""
+    f = np.cos((np.arange(steps + 1) / steps + s) / (1 + s) * np.pi / 2) ** 2
+    return np.clip(1 - f[1:] / f[:-1], 0.0, BETA_MAX), f[:-1] / f[0]
+
+
 def linear_schedule(spark: SparkSession, steps: int = DEFAULT_STEPS, beta_range: tuple[float, float] = LINEAR_RANGE) -> DataFrame:
     b0, b1 = beta_range
     d = (b1 - b0) / (steps - 1)

@@ -30,19 +30,41 @@ def artist_coverage(artists: DataFrame, files: DataFrame, tensors: DataFrame) ->
     null key. Of several sheet rows with one key, the smallest ``artist_id`` counts.
     Stored keys are counted before they are normalized, so Python sees each key once per table.
     """
-    origin_key = paths.artist_key(paths.file_name(F.col("origin"))).alias("artist_key")
     n_files = file_artist_keys(files).groupBy("artist_key").agg(F.count("*").alias("n_files"), F.lit(0).cast("long").alias("n_tensors"))
-    n_tensors = tensors.select(origin_key).groupBy("artist_key").agg(F.lit(0).cast("long").alias("n_files"), F.count("*").alias("n_tensors"))
+    n_tensors = tensors.select(_origin_key()).groupBy("artist_key").agg(F.lit(0).cast("long").alias("n_files"), F.count("*").alias("n_tensors"))
     counted = n_files.unionByName(n_tensors).withColumn("artist_key", normalized_key(F.col("artist_key")))
     counted = counted.groupBy("artist_key").agg(F.sum("n_files").alias("n_files"), F.sum("n_tensors").alias("n_tensors"))
 
-    sheet = artists.where("name is not null").select(normalized_key(F.col("name")).alias("artist_key"), F.struct("artist_id", "name", "genre", "nationality").alias("artist"))
-    sheet = sheet.groupBy("artist_key").agg(F.min("artist").alias("artist"))
-    return counted.join(sheet, "artist_key", "full").select(
+    return counted.join(_sheet(artists), "artist_key", "full").select(
         "artist_key", "artist.*", F.coalesce("n_files", F.lit(0)).alias("n_files"), F.coalesce("n_tensors", F.lit(0)).alias("n_tensors")
     )
 
 
+def _origin_key() -> Column:
+    return paths.artist_key(paths.file_name(F.col("origin"))).alias("artist_key")
+
+
+def _sheet(artists: DataFrame) -> DataFrame:
+    """One ``artist`` per normalized key."""
+    sheet = artists.where("name is not null").select(normalized_key(F.col("name")).alias("artist_key"), F.struct("artist_id", "name", "genre", "nationality").alias("artist"))
+    return sheet.groupBy("artist_key").agg(F.min("artist").alias("artist"))
+
+
+def mean_by_genre(values: DataFrame, tensors: DataFrame, artists: DataFrame) -> DataFrame:
+    """``genre, n_images, mean`` of ``tensor_id, value`` over the images of each genre.
+
+    An image has the genres of its artist, a comma-separated list, and counts once in
+    each. Images without any share one row with a null genre.
+    """
+    entries = F.array_distinct(F.filter(F.transform(F.split("artist.genre", ","), lambda g: F.trim(g)), lambda g: g != ""))
+    genres = _sheet(artists).select("artist_key", entries.alias("genres"))
+    keyed = values.join(tensors.select("tensor_id", _origin_key()), "tensor_id")
+    # Sums by stored key come first, so only a few rows per artist are matched and spread over genres.
+    sums = keyed.groupBy("artist_key").agg(F.count("*").alias("n"), F.sum("value").alias("sum")).withColumn("artist_key", normalized_key(F.col("artist_key")))
+    listed = sums.join(genres, "artist_key", "left").select(F.explode_outer("genres").alias("genre"), "n", "sum")
+    return listed.groupBy("genre").agg(F.sum("n").alias("n_images"), (F.sum("sum") / F.sum("n")).alias("mean"))
+
+
 ARTIST_COVERAGE_SQL = r"""
 WITH named AS (
   SELECT regexp_extract(path, '[^/]*$') AS file_name, 1 AS n_files, 0 AS n_tensors FROM image_files

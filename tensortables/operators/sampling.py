@@ -11,9 +11,7 @@ Draws use NumPy's Philox generator keyed on the request's seed, so reruns with
 the same seed (and model and shape) reproduce the same images and activations.
 
 The frame "at step t" is the state after the update of step t, so ``t = 0`` is
-the last frame and ``t = 1`` the one before it. The activation at ``hook_step`` is
-the predictor's bottleneck stand-in for the affine model: the 2×2 average pool of
-its input ``x_t``, averaged over channels and passed through a ReLU.
+the last frame and ``t = 1`` the one before it.
 """
 
 from __future__ import annotations
@@ -28,7 +26,7 @@ from ..functions.schedules import COSINE_OFFSET, DEFAULT_STEPS, LINEAR_RANGE
 from .models import N_BUCKETS, affine_params
 from .partitioning import spread
 
-FRAME_SCHEMA = "sample_id bigint, t int, frame array<float>, activation array<float>"
+FRAME_SCHEMA = "sample_id bigint, t int, frame array<float>"
 
 
 def _schedule_arrays(kind: str, steps: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,15 +45,7 @@ def _schedule_arrays(kind: str, steps: int) -> tuple[np.ndarray, np.ndarray]:
     return beta, alpha_bar
 
 
-def bottleneck(x: np.ndarray) -> np.ndarray:
-    """Activation stand-in per row of ``x`` (B, H, W, C): ReLU of the channel-mean 2×2 pool."""
-    b, h, w, c = x.shape
-    h2, w2 = h // 2, w // 2
-    pooled = x[:, : h2 * 2, : w2 * 2, :].reshape(b, h2, 2, w2, 2, c).mean(axis=(2, 4, 5))
-    return np.maximum(pooled, 0.0).reshape(b, -1)
-
-
-def _sampler(steps: int, kind: str, keep: tuple[int, ...], hook: int | None, model=None):
+def _sampler(steps: int, kind: str, keep: tuple[int, ...], model=None):
     beta, alpha_bar = _schedule_arrays(kind, steps)
     one_minus = 1 - alpha_bar
     coef = np.where(one_minus > 0, beta / np.sqrt(np.where(one_minus > 0, one_minus, 1.0)), 0.0)
@@ -71,7 +61,7 @@ def _sampler(steps: int, kind: str, keep: tuple[int, ...], hook: int | None, mod
             if model is None:
                 s_off, scales = arrow.list_values(batch.column("scale"))
                 h_off, shifts = arrow.list_values(batch.column("shift"))
-            out_id, out_t, frames, acts = [], [], [], []
+            out_id, out_t, frames = [], [], []
             shapes = {}
             for i in range(batch.num_rows):
                 shapes.setdefault((int(hs[i]), int(ws[i])), []).append(i)
@@ -82,14 +72,11 @@ def _sampler(steps: int, kind: str, keep: tuple[int, ...], hook: int | None, mod
                     b = np.stack([shifts[h_off[i]:h_off[i + 1]] for i in rows]).astype(np.float64)
                 gens = [np.random.Generator(np.random.Philox(key=int(seeds[i]) & ((1 << 64) - 1))) for i in rows]
                 x = np.stack([g.standard_normal(h * w * 3) for g in gens])
-                act_rows = None
                 n_el = h * w * 3
                 chunk = max(1, min(100, (1 << 20) // n_el))
                 z_block, z_at = None, 0
                 for t in range(steps - 1, -1, -1):
                     k = min(N_BUCKETS - 1, (N_BUCKETS * t) // steps)
-                    if hook is not None and t == hook:
-                        act_rows = bottleneck(x.reshape(len(rows), h, w, 3))
                     if model is None:
                         eps_hat = a[:, k:k + 1] * x + b[:, k:k + 1]
                     else:
@@ -111,27 +98,18 @@ def _sampler(steps: int, kind: str, keep: tuple[int, ...], hook: int | None, mod
                         for j, i in enumerate(rows):
                             out_id.append(int(ids[i])); out_t.append(t)
                             frames.append(frame[j].astype(np.float32))
-                            acts.append(act_rows[j].astype(np.float32) if (act_rows is not None and t == min(keep_set)) else None)
-                if hook is not None and act_rows is not None and not keep_set:
-                    for j, i in enumerate(rows):
-                        out_id.append(int(ids[i])); out_t.append(hook); frames.append(None); acts.append(act_rows[j].astype(np.float32))
             if out_id:
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(out_id, pa.int64()),
                         pa.array(out_t, pa.int32()),
-                        _nullable_list(frames),
-                        _nullable_list(acts),
+                        arrow.list_array(frames, pa.float32()),
                     ],
-                    names=["sample_id", "t", "frame", "activation"],
+                    names=["sample_id", "t", "frame"],
                 )
     return run
 
 
-def _nullable_list(chunks: list) -> pa.Array:
-    return pa.array([None if c is None else c for c in chunks], pa.list_(pa.float32()))
-
-
 def model_rows(model_weights: DataFrame) -> DataFrame:
     """One row per model: ``model_id, scale array<double>, shift array<double>`` (10 each)."""
     params = affine_params(model_weights)
@@ -140,13 +118,11 @@ def model_rows(model_weights: DataFrame) -> DataFrame:
     ).select("model_id", F.col("p.scale").alias("scale"), F.col("p.shift").alias("shift"))
 
 
-def sample(requests: DataFrame, model_weights: DataFrame, keep_steps: tuple[int, ...] = (1, 0), hook_step: int | None = None,
+def sample(requests: DataFrame, model_weights: DataFrame, keep_steps: tuple[int, ...] = (1, 0),
            steps: int = DEFAULT_STEPS, kind: str = "cosine") -> DataFrame:
-    """``sample_id, t, frame, activation`` for each request and kept step.
+    """``sample_id, t, frame`` for each request and kept step.
 
-    ``activation`` is set on the row of the smallest kept step when ``hook_step`` is
-    given (or on a frame-less row at ``hook_step`` when no frame is kept). A request
-    for a model that is not stored is an error.
+    A request for a model that is not stored is an error.
     """
     models = model_rows(model_weights)
     compact = spread(requests.select("sample_id", "model_id", "seed", "height", "width"), "sample_id", 64)
@@ -154,11 +130,11 @@ def sample(requests: DataFrame, model_weights: DataFrame, keep_steps: tuple[int,
     unknown = F.raise_error(F.concat(F.lit("no stored model "), F.coalesce(F.col("model_id").cast("string"), F.lit("null"))))
     joined = joined.withColumn("scale", F.coalesce("scale", unknown.cast("array<double>")))
     return joined.select("sample_id", "seed", "height", "width", "scale", "shift").mapInArrow(
-        _sampler(steps, kind, tuple(sorted(set(keep_steps), reverse=True)), hook_step), FRAME_SCHEMA
+        _sampler(steps, kind, tuple(sorted(set(keep_steps), reverse=True))), FRAME_SCHEMA
     )
 
 
-def sample_with(requests: DataFrame, model, keep_steps: tuple[int, ...] = (1, 0), hook_step: int | None = None,
+def sample_with(requests: DataFrame, model, keep_steps: tuple[int, ...] = (1, 0),
                 steps: int = DEFAULT_STEPS, kind: str = "cosine") -> DataFrame:
     """As ``sample``, with any model object exposing ``predict(x[B,C,H,W], t[B])``.
 
@@ -166,19 +142,13 @@ def sample_with(requests: DataFrame, model, keep_steps: tuple[int, ...] = (1, 0)
     ``sample_id, seed, height, width``.
     """
     compact = spread(requests.select("sample_id", "seed", "height", "width"), "sample_id", 64)
-    return compact.mapInArrow(_sampler(steps, kind, tuple(sorted(set(keep_steps), reverse=True)), hook_step, model), FRAME_SCHEMA)
+    return compact.mapInArrow(_sampler(steps, kind, tuple(sorted(set(keep_steps), reverse=True)), model), FRAME_SCHEMA)
 
 
 def sample_trajectories(requests: DataFrame, model_weights: DataFrame, keep_steps: tuple[int, ...] = (999, 500, 100, 10, 5, 1, 0),
                         steps: int = DEFAULT_STEPS) -> DataFrame:
     """``sample_id, t, frame``: the denormalized frames at ``keep_steps``."""
-    return sample(requests, model_weights, keep_steps, None, steps).select("sample_id", "t", "frame")
-
-
-def extract_activations(requests: DataFrame, model_weights: DataFrame, hook_step: int = 5, steps: int = DEFAULT_STEPS) -> DataFrame:
-    """``sample_id, hook_step, activation``: the bottleneck stand-in at ``hook_step``."""
-    out = sample(requests, model_weights, (), hook_step, steps)
-    return out.select("sample_id", F.lit(hook_step).alias("hook_step"), "activation")
+    return sample(requests, model_weights, keep_steps, steps).select("sample_id", "t", "frame")
 
 
 def pick_frame(trajectories: DataFrame, keep_t: int = 1) -> DataFrame:

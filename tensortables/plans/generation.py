@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import atlas, embedding, neighbours, pca, sampling, training
-from ..session import read_table, work_dir
+from ..operators import atlas, coverage, embedding, neighbours, network, network_training, pca, sampling, training
+from ..session import materialize, read_table, work_dir
 from ..sources import png_files, scans
 from . import ingest
 from .jobs import passing_tensors
 
-HOOK_STEP = 5
+#: Stored bottleneck networks: one that was fitted, and one before training.
+FITTED_NETWORK = 7101
+UNTRAINED_NETWORK = 7102
 
 
 def _samples(spark: SparkSession, base: str) -> DataFrame:
@@ -71,10 +73,14 @@ def pick_generated_frame(spark: SparkSession, base: str, keep_t: int = 1) -> Dat
     return sampling.pick_frame(frames, keep_t)
 
 
-def extract_activations(spark: SparkSession, base: str) -> DataFrame:
-    """The bottleneck stand-in at step 5 of every regenerated sample."""
-    models = read_table(spark, base, "model_weights")
-    return sampling.extract_activations(sample_requests(spark, base), models, HOOK_STEP)
+def _network_samples(spark: SparkSession, base: str, network_id: int) -> DataFrame:
+    """Every recorded sample's request, sampled anew with a stored bottleneck network."""
+    return network.sample(_samples(spark, base), network.load(read_table(spark, base, "network_weights"), network_id))
+
+
+def extract_activations(spark: SparkSession, base: str, network_id: int = FITTED_NETWORK) -> DataFrame:
+    """What the network reads at each request's hook step, and its bottleneck there."""
+    return _network_samples(spark, base, network_id).select("sample_id", "x_t", "activation")
 
 
 def generate_images(spark: SparkSession, base: str, keep_t: int = 1, prefix: str = "sample") -> DataFrame:
@@ -88,17 +94,42 @@ def generate_images(spark: SparkSession, base: str, keep_t: int = 1, prefix: str
     return encoded
 
 
-def generate_atlas(spark: SparkSession, base: str, keep_t: int = 1) -> DataFrame:
-    """Sample, keep activations at step 5, lay them out in 2-D and paint the mosaic."""
-    requests = sample_requests(spark, base)
-    models = read_table(spark, base, "model_weights")
-    out = sampling.sample(requests, models, keep_steps=(keep_t,), hook_step=HOOK_STEP).checkpoint(eager=True)
-    vectors = out.select("sample_id", F.transform("activation", lambda v: v.cast("double")).alias("vec"))
-    coords = embedding.manifold_layout(vectors, rounds=20)
-    layout = atlas.atlas_layout(coords.select("sample_id", F.col("x").alias("px"), F.col("y").alias("py")))
-    pixels = sampling.pick_frame(out.select("sample_id", "t", "frame"), keep_t)
-    images = pixels.join(requests.select("sample_id", "height", "width"), "sample_id")
-    return atlas.atlas_mosaic(layout, images)
+def generate_atlas(spark: SparkSession, base: str, network_id: int = FITTED_NETWORK) -> DataFrame:
+    """Sample images, lay them out by their bottleneck activations, and write the canvas as PNG tiles.
+
+    Returns each image with its activation and its place on the canvas.
+    """
+    sizes = _samples(spark, base).select("sample_id", "height", "width")
+    images = materialize(_network_samples(spark, base, network_id).where("activation is not null").join(sizes, "sample_id"), "atlas-images")
+    points = embedding.manifold_layout(images.select("sample_id", F.col("activation").alias("vec")))
+    layout = materialize(atlas.atlas_layout(points.select("sample_id", F.col("x").alias("px"), F.col("y").alias("py"))), "atlas-layout")
+    canvas = layout.select("canvas_width", "canvas_height").first()
+    if canvas:
+        png_files.write_png_files(atlas.atlas_tiles(atlas.atlas_mosaic(layout, images), *canvas), work_dir(spark, "atlas"))
+    return images.join(layout, "sample_id").select("sample_id", "activation", "pixels", "x", "y", "canvas_width", "canvas_height")
+
+
+def train_bottleneck_network(spark: SparkSession, base: str, network_id: int = UNTRAINED_NETWORK, epochs: int = 100, folder: str | None = None) -> DataFrame:
+    """Train a stored network on the valid tensors and return its layers.
+
+    ``folder`` keeps a checkpoint of every epoch; a run that stopped there goes on.
+    """
+    start = network.load(read_table(spark, base, "network_weights"), network_id)
+    plan = network_training.TrainingPlan(epochs=epochs)
+    trained = network_training.train(passing_tensors(spark, base), start, folder or work_dir(spark, "network-training"), plan)
+    return network.as_table(spark, trained)
+
+
+def vary_training_images(spark: SparkSession, base: str, start: int = 300, network_id: int = FITTED_NETWORK) -> DataFrame:
+    """A variation of every valid training image: noised to step ``start``, then finished by the network."""
+    return network.vary(passing_tensors(spark, base), network.load(read_table(spark, base, "network_weights"), network_id), start)
+
+
+def network_error_by_genre(spark: SparkSession, base: str, network_id: int = FITTED_NETWORK) -> DataFrame:
+    """How well the network predicts noise on the valid training images of each genre."""
+    tensors = passing_tensors(spark, base)
+    errors = network.errors(tensors, network.load(read_table(spark, base, "network_weights"), network_id))
+    return coverage.mean_by_genre(errors.withColumnRenamed("mse", "value"), tensors, read_table(spark, base, "artists")).withColumnRenamed("mean", "mse")
 
 
 def train_denoiser(spark: SparkSession, base: str, epochs: int = 3, batch_size: int = 256) -> DataFrame:
