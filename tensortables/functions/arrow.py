@@ -27,3 +27,8 @@ def list_array(chunks: list[np.ndarray], value_type: pa.DataType) -> pa.Array:
     if offsets[-1] < 2**31:
         return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32), pa.int32()), pa.array(values, value_type))
     return pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(values, value_type))
+
+
+def matrix(col: pa.Array) -> np.ndarray:
+    """A list column whose rows all have the same length, as a matrix of doubles."""
+    return np.asarray(col.flatten(), dtype=np.float64).reshape(len(col), -1)

@@ -1,119 +1,97 @@
-"""A UMAP-style 2-D manifold layout of activation vectors.
+"""A 2-D layout of activation vectors that keeps neighbours together.
 
-The linear layout (principal components) lives in ``operators.pca``.
+Neighbours are what the layout is about, so it follows the method of McInnes, Healy and
+Melville (2018): near vectors are tied by fuzzy weights, points of tied vectors attract
+each other, and all points repel each other.
 
-Manifold layout (``manifold_layout``): a UMAP-style embedding computed as Spark
-jobs. Fuzzy neighbour weights come from the exact k-NN graph, the graph is
-symmetrized with ``a + b - a·b``, the start layout is the PCA layout, and each
-optimization round is a synchronous gradient step: attraction along graph edges
-and repulsion from hashed negative samples, each a join plus an aggregation. The
-coordinate table is written to the checkpoint folder every round and read back,
-so each round's plan is a file scan and lineage never grows.
+Only a bounded sample of landmarks is moved that way, all at once as matrices. Every
+vector then finds its nearest landmarks and takes its place among their points, in one
+pass over the table, whatever its size.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
-
-from ..functions import noise
-from ..session import checkpoint_root, materialize
-from .batching import dense_positions
-from .neighbours import exact_knn
-from .pca import pca_2d
-
-
-# UMAP curve parameters for min_dist = 0.1 and spread 1.0 (the fitted a, b of 1/(1 + a·d^(2b))).
-CURVE_A = 1.576943460405378
-CURVE_B = 0.8950608781227859
-
-
-@F.pandas_udf(ArrayType(DoubleType()))
-def _fuzzy_weights(dists: pd.Series) -> pd.Series:
-    out = []
-    for d in dists:
-        d = np.asarray(d, dtype=np.float64)
-        if d.size == 0:
-            out.append([])
-            continue
-        positive = d[d > 0]
-        rho = positive.min() if positive.size else 0.0
-        target = math.log2(d.size)
-        lo, hi, sigma = 0.0, np.inf, 1.0
-        for _ in range(64):
-            psum = np.exp(-np.maximum(d - rho, 0.0) / sigma).sum()
-            if abs(psum - target) < 1e-5:
-                break
-            if psum > target:
-                hi = sigma
-                sigma = (lo + hi) / 2.0
-            else:
-                lo = sigma
-                sigma = sigma * 2.0 if hi == np.inf else (lo + hi) / 2.0
-        out.append(np.exp(-np.maximum(d - rho, 0.0) / sigma).tolist())
-    return pd.Series(out)
-
-
-def fuzzy_graph(knn: DataFrame) -> DataFrame:
-    """Symmetric edge weights ``i, j, w`` (both directions) from a k-NN table."""
-    per_point = knn.groupBy("sample_id").agg(
-        F.sort_array(F.collect_list(F.struct("rank", "neighbor_id", "distance"))).alias("nb")
-    )
-    weighted = per_point.select(
-        "sample_id",
-        F.col("nb.neighbor_id").alias("ids"),
-        _fuzzy_weights(F.col("nb.distance")).alias("ws"),
-    )
-    directed = weighted.select("sample_id", F.explode(F.arrays_zip("ids", "ws")).alias("e")).select(
-        F.col("sample_id").alias("i"), F.col("e.ids").alias("j"), F.col("e.ws").alias("w")
-    )
-    both = directed.unionByName(directed.select(F.col("j").alias("i"), F.col("i").alias("j"), "w"))
-    pair = both.groupBy("i", "j").agg(F.collect_list("w").alias("ws"))
-    w = F.when(F.size("ws") == 2, F.get("ws", 0) + F.get("ws", 1) - F.get("ws", 0) * F.get("ws", 1)).otherwise(F.get("ws", 0))
-    return pair.select("i", "j", w.alias("w"))
-
-
-def manifold_layout(vectors: DataFrame, n_neighbors: int = 15, rounds: int = 30, negatives: int = 3, seed: int = 42, learning_rate: float = 1.0) -> DataFrame:
-    """``sample_id, x, y``: a UMAP-style layout (15 neighbours, minimum distance 0.1)."""
-    spark = vectors.sparkSession
-    checkpoint_root(spark)
-    vectors = materialize(vectors, "layout-vectors")
-    knn = materialize(exact_knn(vectors, n_neighbors), "layout-knn")
-    edges = materialize(fuzzy_graph(knn), "layout-edges")
-    start = pca_2d(vectors)
-    bounds = start.agg(F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
-    sx = 10.0 / max(bounds[1] - bounds[0], 1e-12)
-    sy = 10.0 / max(bounds[3] - bounds[2], 1e-12)
-    coords = start.select("sample_id", ((F.col("x") - bounds[0]) * sx).alias("x"), ((F.col("y") - bounds[2]) * sy).alias("y"))
-    coords = materialize(dense_positions(coords, [], ["sample_id"], out="idx"), "layout-round")
-    n = coords.count()
-    a, b = CURVE_A, CURVE_B
+
+from ..functions import arrow
+from ..functions.distances import nearest, squared_distances
+from .partitioning import spread
+
+#: Vectors that the layout is made from; all others are placed among them.
+LANDMARKS = 1500
+#: Points at distance d are tied by 1 / (1 + CURVE d^2), the best fit to exp(0.1 - d) beyond the minimum distance 0.1.
+CURVE = 1.56
+#: Repulsion on a point, as a multiple of its ties.
+REPULSION = 5.0
+
+
+def fuzzy_weights(distances: np.ndarray) -> np.ndarray:
+    """Ties to the nearest vectors, one row each: 1 for the nearest, and log2(columns) in sum.
+
+    A tie is ``exp(-rate * (distance - nearest distance))``. The sum falls with the rate and
+    is convex, so Newton's method climbs to the right rate from 0 without overshooting, for
+    all rows at once. Where too many vectors are equally near, only those are tied.
+    """
+    beyond = distances - distances.min(axis=1, keepdims=True)
+    beyond = beyond / np.maximum(beyond.mean(axis=1, keepdims=True), 1e-300)
+    rate, wanted = np.zeros((len(beyond), 1)), np.log2(max(2, beyond.shape[1]))
+    for _ in range(40):
+        ties = np.exp(-rate * beyond)
+        slope = (ties * beyond).sum(axis=1, keepdims=True)
+        rate += np.maximum(ties.sum(axis=1, keepdims=True) - wanted, 0) / np.maximum(slope, 1e-12)
+    return np.exp(-rate * beyond)
+
+
+def place_landmarks(vectors: np.ndarray, n_neighbors: int = 15, rounds: int = 200) -> np.ndarray:
+    """A point for each of the vectors, starting from their principal components."""
+    n = len(vectors)
+    centred = vectors - vectors.mean(axis=0)
+    _, axes = np.linalg.eigh(centred.T @ centred)
+    points = centred @ axes[:, ::-1][:, :2]
+    points = np.pad(points, ((0, 0), (0, 2 - points.shape[1]))) * (10 / max(np.abs(points).max(initial=0), 1e-12))
+    if n < 3:
+        return points
+    apart = squared_distances(vectors, vectors)
+    np.fill_diagonal(apart, np.inf)
+    index, distance = nearest(apart, min(n_neighbors, n - 1))
+    ties = np.zeros((n, n))
+    np.put_along_axis(ties, index, fuzzy_weights(np.sqrt(distance)), axis=1)
+    ties = ties + ties.T - ties * ties.T
+    repulsion = (REPULSION * ties.sum(axis=1, keepdims=True) / n).astype(np.float32)
+    ties, points = ties.astype(np.float32), points.astype(np.float32)
     for r in range(rounds):
-        alpha = learning_rate * (1.0 - r / rounds)
-        yi = coords.select(F.col("sample_id").alias("i"), F.col("x").alias("xi"), F.col("y").alias("yi"), F.col("idx").alias("idx_i"))
-        yj = coords.select(F.col("sample_id").alias("j"), F.col("x").alias("xj"), F.col("y").alias("yj"))
-        att = edges.join(yi, "i").join(yj, "j")
-        dx, dy = F.col("xi") - F.col("xj"), F.col("yi") - F.col("yj")
-        d2 = dx * dx + dy * dy
-        coef = F.when(d2 > 0, (-2.0 * a * b * F.pow(d2, b - 1.0)) / (1.0 + a * F.pow(d2, b))).otherwise(F.lit(0.0)) * F.col("w")
-        att_g = att.select("i", F.greatest(F.least(coef * dx, F.lit(4.0)), F.lit(-4.0)).alias("gx"), F.greatest(F.least(coef * dy, F.lit(4.0)), F.lit(-4.0)).alias("gy"))
-        neg = yi.withColumn("m", F.explode(F.sequence(F.lit(0), F.lit(negatives - 1))))
-        neg = neg.withColumn("idx", F.pmod(noise.key_hash(seed, f"neg{r}", F.col("i"), F.col("m")), F.lit(n)))
-        yk = coords.select(F.col("idx"), F.col("x").alias("xj"), F.col("y").alias("yj"))
-        rep = neg.join(yk, "idx")
-        rcoef = F.when(d2 > 0, (2.0 * b) / ((0.001 + d2) * (1.0 + a * F.pow(d2, b)))).otherwise(F.lit(0.0))
-        rep_g = rep.select("i", F.greatest(F.least(rcoef * dx, F.lit(4.0)), F.lit(-4.0)).alias("gx"), F.greatest(F.least(rcoef * dy, F.lit(4.0)), F.lit(-4.0)).alias("gy"))
-        grads = att_g.unionByName(rep_g).groupBy("i").agg(F.sum("gx").alias("gx"), F.sum("gy").alias("gy"))
-        updated = coords.join(grads.withColumnRenamed("i", "sample_id"), "sample_id", "left").select(
-            "sample_id",
-            (F.col("x") + alpha * F.coalesce(F.col("gx"), F.lit(0.0))).alias("x"),
-            (F.col("y") + alpha * F.coalesce(F.col("gy"), F.lit(0.0))).alias("y"),
-            "idx",
-        )
-        coords = materialize(updated, "layout-round")
-    return coords.select("sample_id", "x", "y")
+        between = squared_distances(points, points)
+        # Tied points pull with CURVE times their tie, all points push with the inverse square of their distance.
+        force = (repulsion / (between + 0.001) - CURVE * ties) / (1 + CURVE * between)
+        step = force.sum(axis=1, keepdims=True) * points - force @ points
+        points = points + np.clip(step, -4, 4) * np.float32(0.5 * (1 - r / rounds))
+    return points.astype(np.float64)
+
+
+def manifold_layout(vectors: DataFrame, n_neighbors: int = 15, landmarks: int = LANDMARKS) -> DataFrame:
+    """``sample_id, x, y`` for ``sample_id, vec``; equal vectors share a point.
+
+    The landmarks are the distinct vectors with the smallest hashes, so the order of rows
+    doesn't matter.
+    """
+    chosen = vectors.select("vec").distinct().orderBy(F.xxhash64("vec"), "vec").limit(landmarks).collect()
+    known = np.array([r.vec for r in chosen], dtype=np.float64)
+    if not len(known):
+        return vectors.select("sample_id", F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
+    points = place_landmarks(known, n_neighbors)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            index, distance = nearest(squared_distances(arrow.matrix(batch.column("vec")), known), min(n_neighbors, len(known)))
+            weights = fuzzy_weights(np.sqrt(distance))
+            # A landmark's own point, without its neighbours' pull.
+            weights[distance[:, 0] <= 1e-12 * (1 + np.square(known).sum(axis=1).max())] = np.eye(1, weights.shape[1])
+            placed = (weights[:, :, None] * points[index]).sum(axis=1) / weights.sum(axis=1, keepdims=True)
+            yield pa.RecordBatch.from_arrays([batch.column("sample_id"), pa.array(placed[:, 0]), pa.array(placed[:, 1])], names=["sample_id", "x", "y"])
+
+    return spread(vectors.select("sample_id", "vec"), "sample_id", 5000).mapInArrow(run, "sample_id bigint, x double, y double")

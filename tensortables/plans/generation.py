@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import atlas, coverage, embedding, neighbours, network, network_training, pca, sampling, training
+from ..operators import approximate_neighbours, atlas, coverage, embedding, image_sets, neighbours, network, network_training, pca, sampling, training
 from ..session import materialize, read_table, work_dir
 from ..sources import png_files, scans
 from . import ingest
-from .jobs import passing_tensors
+from .jobs import TABLE_SIDE, passing_tensors
 
 #: Stored bottleneck networks: one that was fitted, and one before training.
 FITTED_NETWORK = 7101
@@ -36,7 +36,7 @@ def activation_knn_graph(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_knn_activations(spark: SparkSession, base: str) -> DataFrame:
     """Approximate 15 nearest neighbours of every usable activation vector."""
-    return neighbours.approx_knn(_vectors(spark, base))
+    return approximate_neighbours.approx_knn(_vectors(spark, base))
 
 
 def pca_activations_2d(spark: SparkSession, base: str) -> DataFrame:
@@ -120,6 +120,18 @@ def train_bottleneck_network(spark: SparkSession, base: str, network_id: int = U
     return network.as_table(spark, trained)
 
 
+def sample_fidelity_by_model(spark: SparkSession, base: str, side: int = TABLE_SIDE) -> DataFrame:
+    """How closely the distribution of each model's images matches the training images (Fréchet distance)."""
+    generated = image_sets.generated_images(_samples(spark, base), side)
+    return image_sets.fidelity(generated, image_sets.training_images(passing_tensors(spark, base, side)))
+
+
+def nearest_training_image(spark: SparkSession, base: str, side: int = TABLE_SIDE) -> DataFrame:
+    """The training image nearest to every generated image, to see whether a model copies."""
+    generated = image_sets.generated_images(_samples(spark, base), side)
+    return image_sets.nearest_training_image(generated, image_sets.training_images(passing_tensors(spark, base, side)))
+
+
 def vary_training_images(spark: SparkSession, base: str, start: int = 300, network_id: int = FITTED_NETWORK) -> DataFrame:
     """A variation of every valid training image: noised to step ``start``, then finished by the network."""
     return network.vary(passing_tensors(spark, base), network.load(read_table(spark, base, "network_weights"), network_id), start)
