@@ -36,6 +36,8 @@ PAIRED_SIZE = 128
 COUNT_GROUP, LEAST_COUNT = 4_000_000, 4
 #: 64-bit words of the parity bits that nodes of one entry are compared by before they count as a pair.
 PARITY_WORDS = 16
+#: Sets above this size fill those bits, so they carry as many bits as their sketch has besides.
+PARITY_SIZE = 1_000
 #: While entries leave more open pairs than this for each of their rows, they are compared with another of their nodes, so many times at most.
 OPEN_PAIRS, STAR_TURNS = 20, 3
 #: Pairs that are sent to all tasks, about 50 bytes each, so that texts stay where they are; more are joined by a shuffle.
@@ -91,8 +93,11 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
 
 def sketch(found: np.ndarray) -> bytes:
     """The set's size, and in 2 to 4 bits per shingle the parity of how many hash to each bit."""
-    bits = 1 << max(6, (2 * len(found)).bit_length())
-    return len(found).to_bytes(4, "little") + parity(found, bits).tobytes()
+    return len(found).to_bytes(4, "little") + parity(found, sketch_bits(len(found))).tobytes()
+
+
+def sketch_bits(size: int) -> int:
+    return 1 << max(6, (2 * size).bit_length())
 
 
 def parity(found: np.ndarray, bits: int) -> np.ndarray:
@@ -142,14 +147,14 @@ def _places(found: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def _describe(batches):
     """A row for every document, and rows for shingles that a task meets repeatedly."""
-    names = ["doc_id", "n_shingles", "node", "sketch", "parity", "shingle", "count"]
+    names = ["doc_id", "n_shingles", "node", "sketch", "parity", "wide", "shingle", "count"]
     held: list[np.ndarray] = []
 
     def repeated():
         tokens, counts = np.unique(np.concatenate(held), return_counts=True) if held else (np.array([], dtype=np.uint64), np.array([], dtype=int))
         often = counts >= LEAST_COUNT
         held.clear()
-        blank = [pa.nulls(int(often.sum()), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()))]
+        blank = [pa.nulls(int(often.sum()), kind) for kind in (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))]
         return pa.RecordBatch.from_arrays([*blank, pa.array(tokens[often].view(np.int64)), pa.array(counts[often], pa.int64())], names)
 
     size = 0
@@ -158,6 +163,7 @@ def _describe(batches):
         blank = pa.nulls(len(sets), pa.int64())
         nodes = pa.array((_node(s) if len(s) else None for s in sets), pa.int64())
         sketches = [pa.array(map(sketch, sets), pa.binary()), pa.array((parity(s, 64 * PARITY_WORDS).view(np.int64) for s in sets), pa.list_(pa.int64()))]
+        sketches.append(pa.array((parity(s, sketch_bits(len(s))).view(np.int64) if len(s) > PARITY_SIZE else None for s in sets), pa.list_(pa.int64())))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), nodes, *sketches, blank, blank], names)
         for s in sets:
             held.append(s)
@@ -178,7 +184,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     keep their row.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    described = materialize(texts.mapInArrow(_describe, "doc_id long, n_shingles long, node long, sketch binary, parity array<long>, shingle long, count long"), "shingle-counts")
+    described = materialize(texts.mapInArrow(_describe, "doc_id long, n_shingles long, node long, sketch binary, parity array<long>, wide array<long>, shingle long, count long"), "shingle-counts")
     documents = described.where("n_shingles is not null").select("doc_id", "n_shingles", "node")
     counted = described.where("shingle is not null").groupBy("shingle").agg(F.sum("count").alias("n")).where(F.col("n") >= FREQUENT)
     top = counted.orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas()
@@ -219,7 +225,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     star = entries.where("first <> node").where(_sizes_allow("size", "first_size")).select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     # One document for each node that any comparison may need.
     members = entries.select("node").distinct().join(documents.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
-    sketches = described.select("doc_id", "node", "sketch", "parity").join(members, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"])
+    sketches = described.select("doc_id", "node", "sketch", "parity", "wide").join(members, ["doc_id", "node"]).dropDuplicates(["doc_id", "node"])
     sketches = materialize(sketches, "sketches")
     groups = connect(materialize(_verified(star, sketches, texts), "links"))
     entries = _open_entries(entries.select("key", "node", "size", (F.col("first") == F.col("node")).alias("is_first")), groups)
@@ -242,10 +248,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # Their parity bits differ in too many places for a link in most cases, so few of these become pairs.
     bits = [F.get("parity", F.lit(i)).alias(f"bits{i}") for i in range(PARITY_WORDS)]
     apart = entries.where("group <> first_group").select("key", "node", F.col("size").alias("other_size"), F.col("group").alias("other_group"))
-    apart = apart.join(sketches.select("node", *(b.alias(f"other_bits{i}") for i, b in enumerate(bits))), "node").withColumnRenamed("node", "other")
-    met = entries.where("not is_first").select("key", "node", "size", "group").join(sketches.select("node", *bits), "node")
+    apart = apart.join(sketches.select("node", F.col("wide").alias("other_wide"), *(b.alias(f"other_bits{i}") for i, b in enumerate(bits))), "node").withColumnRenamed("node", "other")
+    met = entries.where("not is_first").select("key", "node", "size", "group").join(sketches.select("node", "wide", *bits), "node")
     differing = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(PARITY_WORDS)), F.lit(0))
-    near = differing * (100 + LEAST_PERCENT) <= (F.col("size") + F.col("other_size")) * (100 - LEAST_PERCENT)
+    most = (F.col("size") + F.col("other_size")) * (100 - LEAST_PERCENT)
+    near = (differing * (100 + LEAST_PERCENT) <= most) & F.coalesce(_differing("wide", "other_wide") * (100 + LEAST_PERCENT) <= most, F.lit(True))
     open_pairs = apart.join(met, (apart["key"] == met["key"]) & (F.col("group") != F.col("other_group")) & _sizes_allow("size", "other_size") & near)
     pairs = open_pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
     groups = _connect_more(groups, _verified(pairs, sketches, texts))
@@ -255,6 +262,21 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return labelled.join(first, "group", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
+def _differing(a: str, b: str) -> Column:
+    """Bits in which two sets' parities differ, the longer one folded to the shorter; null without both.
+
+    Linked sets are of similar size, so one of them has at most twice the other's bits.
+    """
+
+    def folded(bits: str, other: str) -> Column:
+        half = (F.size(bits) / 2).cast("int")
+        halves = F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+        return F.when(F.size(bits) > F.size(other), halves).otherwise(F.col(bits))
+
+    words = F.zip_with(folded(a, b), folded(b, a), lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(words, F.lit(0), lambda total, n: total + n)
+
+
 def _open_entries(entries: DataFrame, groups: DataFrame) -> DataFrame:
     """Entries whose nodes are not all connected, each row with its node's ``group`` and the first node's, ``first_group``."""
     grouped = entries.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))

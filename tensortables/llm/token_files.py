@@ -51,34 +51,33 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     """Encode every whole text, end it with ``end_id``, and write the files to ``folder``.
 
     A null text counts as empty, so its document holds the end id alone. Repeated
-    rows are all written. The tokenizer runs once; its ids are kept in a table
-    under the checkpoint folder while token frequencies over all documents are counted.
+    rows are all written. The tokenizer runs once: its ids and how often each occurs are
+    kept in a table under the checkpoint folder until all documents are counted.
     """
     spark = docs.sparkSession
     end = tokenizer.id_bytes([end_id])
 
     def encode(batches):
-        encoder = tokenizer.load(tokenizer_path)
+        """A row for every document, and at the end a row for every token that the task has met."""
+        encoder, total = tokenizer.load(tokenizer_path), np.zeros(0, dtype=np.int64)
+        names = ["doc_id", "ids", "token", "n"]
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            ids = pa.array((b + end for b in encoder.encode(texts)), pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids], ["doc_id", "ids"])
+            ids = [b + end for b in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
+            found = np.bincount(np.frombuffer(b"".join(ids), dtype="<u4"))
+            total = np.pad(total, (0, max(0, len(found) - len(total))))
+            total[: len(found)] += found
+            blank = pa.nulls(len(ids), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), blank, blank], names)
+        tokens = np.flatnonzero(total)
+        blank = [pa.nulls(len(tokens), kind) for kind in (pa.int64(), pa.binary())]
+        yield pa.RecordBatch.from_arrays([*blank, pa.array(tokens, pa.int64()), pa.array(total[tokens])], names)
 
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    encoded = materialize(texts.mapInArrow(encode, "doc_id long, ids binary"), "token-ids", compression="zstd")
-
-    def count(batches):
-        total = np.zeros(0, dtype=np.int64)
-        for batch in batches:
-            for ids in batch.column("ids"):
-                found = np.bincount(np.frombuffer(ids.as_buffer(), dtype="<u4"))
-                total = np.pad(total, (0, max(0, len(found) - len(total))))
-                total[: len(found)] += found
-        tokens = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int64()), pa.array(total[tokens])], ["token", "n"])
+    stored = materialize(texts.mapInArrow(encode, "doc_id long, ids binary, token long, n long"), "token-ids", compression="zstd")
+    encoded = stored.where("ids is not null").select("doc_id", "ids")
 
     # One row per token of the vocabulary, so the order fits the driver and every task.
-    counts = encoded.mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+    counts = stored.where("token is not null").groupBy("token").agg(F.sum("n").alias("n"))
     tokens = [r.token for r in counts.orderBy(F.desc("n"), "token").collect()]
     spark.createDataFrame(list(enumerate(tokens)), "rank long, token long").coalesce(1).write.parquet(f"{folder}/ranks")
     rank = np.zeros(max(tokens, default=0) + 1, dtype=np.uint32)

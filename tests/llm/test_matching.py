@@ -64,6 +64,29 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert near_duplicates.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_large_sets_equal_brute_force(spark, monkeypatch):
+    rng = random.Random(8)
+    passages = [[f"p{i}x{j}" for j in range(30)] for i in range(6)]  # made-up passages that unrelated texts share
+    docs = []
+    for size in (900, 1100, 2600, 5200):
+        for _ in range(5):
+            base = [f"w{rng.randrange(10**6)}" for _ in range(size)] + rng.choice(passages) + rng.choice(passages)
+            docs += [(len(docs) + i, _edited(rng, base, edits)) for i, edits in enumerate([0, size // 60, size // 40])]
+    monkeypatch.setattr(near_duplicates, "STAR_TURNS", 0)  # all open pairs meet in the last join
+    got = near_duplicates.near_duplicates(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got.collect()} == _groups(docs)
+
+
+def test_wide_parity_counts_as_sketches_do(spark):
+    rng = np.random.default_rng(6)
+    sets = [np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)) for n in (1020, 1030, 2040)]
+    bits = [near_duplicates.parity(s, near_duplicates.sketch_bits(len(s))).view(np.int64) for s in sets]
+    rows = [(i, j, bits[i].tolist(), bits[j].tolist()) for i in range(3) for j in range(3)]
+    for r in spark.createDataFrame(rows, "i int, j int, a array<long>, b array<long>").withColumn("n", near_duplicates._differing("a", "b")).collect():
+        x, y = (near_duplicates.parity(sets[k], 64 * min(len(bits[r.i]), len(bits[r.j]))) for k in (r.i, r.j))
+        assert r.n == int(np.bitwise_count(x ^ y).sum())
+
+
 def test_index_keys_meet_for_every_link():
     rng = np.random.default_rng(4)
     for n in (2, 5, 40, 110, 127, 128, 129, 150, 300):
