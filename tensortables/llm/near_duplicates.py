@@ -36,8 +36,8 @@ PAIRED_SIZE = 128
 COUNT_GROUP, LEAST_COUNT = 4_000_000, 4
 #: 64-bit words of the parity bits that nodes of one entry are compared by before they count as a pair.
 PARITY_WORDS = 16
-#: Sets above this size fill those bits, so they carry as many bits as their sketch has besides.
-PARITY_SIZE = 1_000
+#: Sets above this size fill those bits, so they carry one or two bits per shingle besides.
+PARITY_SIZE = 1_800
 #: While entries leave more open pairs than this for each of their rows, they are compared with another of their nodes, so many times at most.
 OPEN_PAIRS, STAR_TURNS = 20, 3
 #: Pairs that are sent to all tasks, about 50 bytes each, so that texts stay where they are; more are joined by a shuffle.
@@ -93,11 +93,13 @@ def linked(a: np.ndarray, b: np.ndarray) -> bool:
 
 def sketch(found: np.ndarray) -> bytes:
     """The set's size, and in 2 to 4 bits per shingle the parity of how many hash to each bit."""
-    return len(found).to_bytes(4, "little") + parity(found, sketch_bits(len(found))).tobytes()
+    bits = 1 << max(6, (2 * len(found)).bit_length())
+    return len(found).to_bytes(4, "little") + parity(found, bits).tobytes()
 
 
-def sketch_bits(size: int) -> int:
-    return 1 << max(6, (2 * size).bit_length())
+def wide_parity(found: np.ndarray) -> np.ndarray | None:
+    """The parity bits, as 64-bit words, of a set that is too large for the usual number of them."""
+    return parity(found, 1 << len(found).bit_length()).view(np.int64) if len(found) > PARITY_SIZE else None
 
 
 def parity(found: np.ndarray, bits: int) -> np.ndarray:
@@ -163,7 +165,7 @@ def _describe(batches):
         blank = pa.nulls(len(sets), pa.int64())
         nodes = pa.array((_node(s) if len(s) else None for s in sets), pa.int64())
         sketches = [pa.array(map(sketch, sets), pa.binary()), pa.array((parity(s, 64 * PARITY_WORDS).view(np.int64) for s in sets), pa.list_(pa.int64()))]
-        sketches.append(pa.array((parity(s, sketch_bits(len(s))).view(np.int64) if len(s) > PARITY_SIZE else None for s in sets), pa.list_(pa.int64())))
+        sketches.append(pa.array(map(wide_parity, sets), pa.list_(pa.int64())))
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), nodes, *sketches, blank, blank], names)
         for s in sets:
             held.append(s)

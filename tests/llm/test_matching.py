@@ -79,8 +79,8 @@ def test_large_sets_equal_brute_force(spark, monkeypatch):
 
 def test_wide_parity_counts_as_sketches_do(spark):
     rng = np.random.default_rng(6)
-    sets = [np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)) for n in (1020, 1030, 2040)]
-    bits = [near_duplicates.parity(s, near_duplicates.sketch_bits(len(s))).view(np.int64) for s in sets]
+    sets = [np.unique(rng.integers(0, 2**63, n, dtype=np.uint64)) for n in (2000, 2100, 4000)]
+    bits = [near_duplicates.wide_parity(s) for s in sets]
     rows = [(i, j, bits[i].tolist(), bits[j].tolist()) for i in range(3) for j in range(3)]
     for r in spark.createDataFrame(rows, "i int, j int, a array<long>, b array<long>").withColumn("n", near_duplicates._differing("a", "b")).collect():
         x, y = (near_duplicates.parity(sets[k], 64 * min(len(bits[r.i]), len(bits[r.j]))) for k in (r.i, r.j))
