@@ -4,7 +4,7 @@ Rows have ``file_name`` (which may contain folders) and ``content``. The target
 folder URI that PyArrow's filesystems reach: local or mounted disks, HDFS, S3, GCS.
 Each task writes under hidden names and gives its files their real names only after its
 last row, so a failed or repeated task leaves no half-written file, and a job that
-fails takes the files of its finished tasks back. ``_SUCCESS`` marks a finished job.
+fails takes the files of its finished tasks back.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pyspark.sql.types import StructType
 
 from ..session import ship_package
 
-MARKER = "_SUCCESS"
-
 
 @dataclass
 class Written(WriterCommitMessage):
@@ -63,9 +61,7 @@ class FileWriter(DataSourceArrowWriter):
 
     def commit(self, messages: list[Written | None]) -> None:
         files, root = self._target()
-        files.create_dir(root, recursive=True)
-        with files.open_output_stream(os.path.join(root, MARKER)):
-            pass
+        files.create_dir(root, recursive=True)  # also where there were no rows
 
     def abort(self, messages: list[Written | None]) -> None:
         files, _ = self._target()
