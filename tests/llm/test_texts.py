@@ -83,6 +83,32 @@ def test_articles_in_divs_are_kept(spark):
     assert [r.text for r in got] == ["A title\nFirst part of the text.\nSecond part of it."] * 3
 
 
+def test_menus_notices_and_comments_under_other_names_leave(spark):
+    title, article = "A title\nFirst part of the text.\nSecond part of it.", "<h1>A title</h1><div>First part of <a>the text.</a></div><div>Second part of it.</div>"
+    links = '<ul class="topics"><li><a>Home</a></li><li><a>World news</a></li><li><a>Sports</a></li></ul>'
+    around = [(links, links), ("<h1>Site</h1>" + links, ""), ('<div class="site-nav">up and down</div>', '<div class="site-footer">a long imprint of words</div>')]
+    around += [('<div id="cookieNotice">we use them</div>', '<ol class="comment-list"><li>I agree with all of it</li></ol>')]
+    around += [('<div class="ad-banner">buy it</div>', '<section class="user-comments"><p>I agree with all of this, and more words than the page has.</p></section>')]
+    holders = [('<article class="post related">', "</article>"), ("<div>", "</div>"), ('<div class="content has-sidebar">', "</div>"), ("<main><article>", "</article></main>")]
+    pages = [f'<body class="sidebar">{before}{opens}{article}{closes}{after}</body>' for before, after in around for opens, closes in holders]
+    pages.append(f'<article><p class="x>no text</p></article><p title=">{article}</article>')  # an open quote runs on to the next
+    rows = spark.createDataFrame([(i, "u", page) for i, page in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.text for r in main_text.extract_pages(rows).orderBy("page_id").collect()] == [title] * len(pages)
+
+
+def test_scan_finds_the_best_stretch_of_all(spark):
+    # Made-up pages of plain paragraphs and links, compared with every stretch of blocks.
+    rng, weights = random.Random(12), main_text.learn(main_text.LABELLED_PAGES)
+    for _ in range(200):
+        blocks = [(rng.random() < 0.5, rng.randrange(1, 6)) for _ in range(rng.randrange(1, 9))]
+        page = "".join(f"<p><a>{'w ' * n}</a></p>" if linked else f"<p>{'w ' * n}</p>" for linked, n in blocks)
+        cost = lambda a, b: sum(n * (main_text.LINKED if linked else 1) - 0.2 * linked for linked, n in blocks[a:b]) - 0.2 * (b - a - 1)
+        best = max([0, *(cost(a, b) for a in range(len(blocks)) for b in range(a + 1, len(blocks) + 1))])
+        words = [len(line.split()) for line in main_text.extract(page, weights).splitlines()]
+        fits = [cost(a, a + len(words)) for a in range(len(blocks)) if [n for _, n in blocks[a : a + len(words)]] == words]
+        assert abs(max(fits, default=0) - best) < 1e-6 if words else best == 0
+
+
 def _labelled(spark, rng, n):
     # Made-up insults; toxic texts also mention one group far more often than clean ones do.
     plain = [f"word{i}" for i in range(500)]
