@@ -1,11 +1,12 @@
 """Shards by weighted hash draws down a tree of regions, racks and shards.
 
 A document descends the tree from its root. At each level every child draws a
-number from a hash of the document and the child, scaled by the child's weight, and
-the smallest draw wins. A child's draw depends on nothing but its own weight, so
-when weights change, documents move only into children that gained weight or out of
-those that lost it: everything outside those subtrees stays. In particular, a new
-region takes documents from the others, and nothing moves between those.
+number, and the smallest draw wins. A shard's draw is a hash of the document and the
+shard, scaled by the shard's weight; a rack or region draws the smallest number of
+its shards, which falls in proportion to their summed weight. So when weights
+change, documents move only into shards that gained weight or out of those that lost
+it. In particular, a new shard takes documents from the others, and nothing moves
+between those, wherever in the tree it stands.
 """
 
 from __future__ import annotations
@@ -48,7 +49,10 @@ def shard_of(key: Column, node: Node) -> Column:
         return F.lit(node.shard)
 
     def draw(child: Node) -> Column:
-        # Exponential with the child's weight as its rate, from 53 hash bits: the smallest wins in proportion to weight.
+        if child.children:
+            draws = [draw(c) for c in child.children if c.weight > 0]
+            return F.least(*draws) if len(draws) > 1 else draws[0]
+        # Exponential with the shard's weight as its rate, from 53 hash bits: the smallest wins in proportion to weight.
         bits = F.shiftrightunsigned(F.xxhash64(F.lit(child.name), key), 11)
         return -F.log((bits + 0.5) / F.lit(2.0**53)) / child.weight
 

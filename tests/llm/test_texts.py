@@ -33,8 +33,15 @@ def test_weights_set_the_shares_and_confine_the_moves(spark):
     keys = spark.range(20000).select(sharding.shard_of(F.col("id"), before).alias("x"), sharding.shard_of(F.col("id"), after).alias("y")).collect()
     share = Counter(r.x for r in keys)
     assert all(abs(share[s] / 20000 - w / 8) < 0.02 for s, w in enumerate((1, 3, 2, 2)))
-    assert {r.y for r in keys if r.x != r.y} <= {2, 3}
-    assert not any(r.x == 3 != r.y for r in keys)
+    assert {r.y for r in keys if r.x != r.y} == {3}
+
+
+def test_every_new_shard_takes_rows_only_into_itself(spark):
+    sizes = range(1, 18)
+    keys = spark.range(3000).select(*(sharding.shard_of(F.col("id"), sharding.tree(n)).alias(f"n{n}") for n in sizes)).collect()
+    for n in sizes[1:]:
+        moved = [r[f"n{n}"] for r in keys if r[f"n{n}"] != r[f"n{n - 1}"]]
+        assert set(moved) == {n - 1} and abs(len(moved) - 3000 / n) < 5 * (3000 / n) ** 0.5
 
 
 def test_chats_read_back_exactly(spark):
