@@ -132,6 +132,12 @@ def nearest_training_image(spark: SparkSession, base: str, side: int = TABLE_SID
     return image_sets.nearest_training_image(generated, image_sets.training_images(passing_tensors(spark, base, side)))
 
 
+def sample_coverage_by_model(spark: SparkSession, base: str, side: int = TABLE_SIDE) -> DataFrame:
+    """How many of each model's images look like training images, and how much of the training set they cover."""
+    generated = image_sets.generated_images(_samples(spark, base), side)
+    return image_sets.coverage(generated, image_sets.training_images(passing_tensors(spark, base, side)))
+
+
 def vary_training_images(spark: SparkSession, base: str, start: int = 300, network_id: int = FITTED_NETWORK) -> DataFrame:
     """A variation of every valid training image: noised to step ``start``, then finished by the network."""
     return network.vary(passing_tensors(spark, base), network.load(read_table(spark, base, "network_weights"), network_id), start)
@@ -194,6 +200,13 @@ def ingest_original_scans(spark: SparkSession, base: str, side: int = 256) -> Da
     return tensors
 
 
+def refresh_tensor_table(spark: SparkSession, base: str, side: int = TABLE_SIDE) -> DataFrame:
+    """The stored tensor table after a refresh from the image folder, and which rows it kept."""
+    files, stored = read_table(spark, base, "image_files"), read_table(spark, base, "train_tensors")
+    work = work_dir(spark, "refresh")
+    return ingest.refresh_tensor_table(files, stored, f"{work}/tensors", f"{work}/files", side).select("origin", "image.*", "status")
+
+
 def prepare_training_set(spark: SparkSession, base: str, side: int = 256) -> DataFrame:
     """Cleaning, then ingest of the kept files only."""
     files = read_table(spark, base, "image_files")

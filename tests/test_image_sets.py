@@ -54,3 +54,33 @@ def test_nearest_image_equals_brute_force(spark, sf01, images, monkeypatch):
         expected.add((sample_id, model_id, known[best][0], known[best][1], int(distances[best])))
     got = generation.nearest_training_image(spark, sf01).collect()
     assert len(got) == len(generated) and {tuple(r) for r in got} == expected
+
+
+def _coverage(generated, known):
+    """Precision and recall by full distance tables; ``generated`` and ``known`` are rows of bytes."""
+    a, b = (np.unique(np.array(x, dtype=int), axis=0) for x in (generated, known))
+    distances = lambda x, y: np.stack([np.square(y - row).sum(axis=1) for row in x])
+    radius = lambda x: np.sort(distances(x, x), axis=1)[:, 3] if len(x) > 3 else None
+    near = distances(a, b)
+    return len(a), len(b), None if radius(b) is None else (near <= radius(b)).any(axis=1).mean(), None if radius(a) is None else (near <= radius(a)[:, None]).any(axis=0).mean()
+
+
+def test_coverage_equals_brute_force(spark, sf01, images, monkeypatch):
+    monkeypatch.setattr(image_sets, "BLOCK", 50)
+    generated, known = images
+    stored = [np.floor((data + 1) / 2 * 255 + 0.5) for _, _, data in known]
+    got = {r.model_id: r[1:] for r in generation.sample_coverage_by_model(spark, sf01).collect()}
+    assert set(got) == {m for _, m, _ in generated}
+    for model, row in got.items():
+        assert row == pytest.approx(_coverage([p for _, m, p in generated if m == model], stored))
+
+
+def test_coverage_of_equal_and_small_sets(spark):
+    # Made-up images of one pixel: model 1 repeats the training set, model 2 has three different images.
+    pixels = [bytes([i * i, 3 * i, 7]) for i in range(6)]
+    rows = [(i, 1, bytearray(p)) for i, p in enumerate(pixels * 2)] + [(20 + i, 2, bytearray(p)) for i, p in enumerate([b"abc", b"abd", b"zzz", b"abc"])]
+    generated = spark.createDataFrame(rows, "sample_id long, model_id long, pixels binary")
+    training = spark.createDataFrame([(i, None, [b / 255 * 2 - 1 for b in p]) for i, p in enumerate(pixels)], "tensor_id long, origin string, values array<float>")
+    assert sorted(tuple(r) for r in image_sets.coverage(generated, training).collect()) == [(1, 6, 6, 1.0, 1.0), (2, 3, 6, 0.0, None)]
+    assert sorted(tuple(r) for r in image_sets.coverage(generated, training.limit(0)).collect()) == [(1, 6, 0, None, None), (2, 3, 0, None, None)]
+    assert image_sets.coverage(generated.limit(0), training).count() == 0
