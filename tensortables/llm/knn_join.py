@@ -40,6 +40,13 @@ def _matrix(column, width: int) -> np.ndarray:
     return out
 
 
+def _once(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows by id, each repeated row once."""
+    if not rows["vec_id"].is_unique:
+        rows = rows[~rows.assign(vector=[np.asarray(v).tobytes() for v in rows["vector"]]).duplicated(["vec_id", "vector"])]
+    return rows.sort_values("vec_id", ignore_index=True)
+
+
 def _pivots(sample: np.ndarray, n: int, rounds: int = 5) -> np.ndarray:
     """``n`` centres of the sample at most, by k-means from rows spread evenly over it."""
     centres = np.unique(sample[:: max(1, len(sample) // n)][:n], axis=0)
@@ -58,7 +65,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
 
     ``vectors`` has ``vec_id`` and ``vector``, an array of long; ``is_query`` marks the
     queries among them. Ties go to the smaller ``vec_id``; a query with fewer partners
-    gets them all. Null vectors take no part. Products must fit a long. Returns
+    gets them all. Null vectors take no part; repeated rows count once. Products must fit a long. Returns
     ``query_id, rank, vec_id, score``.
     """
     spark = vectors.sparkSession
@@ -68,7 +75,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     if not facts.queries or not facts.width:
         return _ranked(spark.createDataFrame([], result), k)
     width, share = facts.width, SAMPLE_ROWS / facts.rows
-    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(min(1.0, share) * 1_000_000)).select("vector").toPandas()
+    sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < int(min(1.0, share) * 1_000_000)).select("vec_id", "vector").distinct().toPandas()
     sample = _matrix(sample["vector"], width).astype(float)
     count = min(MOST_PIVOTS, -(-facts.queries // GROUP_QUERIES))
     pivots = _pivots(sample, count) if len(sample) else np.zeros((1, width))
@@ -107,7 +114,7 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame
     asked = queries.select("pivot", F.pmod(F.xxhash64("vec_id"), part_count).cast("int").alias("part"), "vec_id", "vector", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"))
 
     def solve(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        right = right.sort_values("vec_id", ignore_index=True)
+        left, right = _once(left), _once(right)  # copies of a row always meet in one block
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
         q, v = _matrix(left["vector"], width), _matrix(right["vector"], width)

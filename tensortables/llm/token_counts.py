@@ -33,12 +33,17 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache: str, limit: int =
     def stored() -> DataFrame:
         return spark.read.schema(CACHE_SCHEMA).parquet(cache).where(F.col("tokenizer") == version)
 
-    wanted = keyed.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
+    # Each text is fetched from one of its documents, if possible from one that is not repeated.
+    holders = keyed.groupBy("digest", "doc_id").agg(F.count("*").alias("n"))
+    wanted = holders.groupBy("digest").agg(F.min(F.struct("n", "doc_id")).alias("holder")).select("digest", "holder.*")
     if exists(spark, cache):
         wanted = wanted.join(stored(), "digest", "left_anti")
-    # A text that only rows without doc_id hold is found by its digest alone.
-    nameless = texts.where("doc_id is null").dropDuplicates(["digest"]).join(wanted.where("doc_id is null"), "digest", "left_semi")
-    misses = texts.join(wanted, ["doc_id", "digest"], "left_semi").select("digest", "text").unionByName(nameless.select("digest", "text"))
+
+    def fetched(of: DataFrame) -> DataFrame:
+        of = of.select(F.col("digest").alias("wanted"), F.col("doc_id").alias("holder"))
+        return texts.join(of, (F.col("digest") == F.col("wanted")) & F.col("doc_id").eqNullSafe(F.col("holder")), "left_semi").select("digest", "text")
+
+    misses = fetched(wanted.where("n = 1")).unionByName(fetched(wanted.where("n > 1")).dropDuplicates(["digest"]))
 
     def encode(batches):
         encoder = tokenizer.load(tokenizer_path)

@@ -177,6 +177,13 @@ def test_top_products_equal_brute_force(spark, monkeypatch):
     assert got == want
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [i % 7, i % 5]) for i in range(60)]
+    same = lambda table: sorted(tuple(r) for r in knn_join.top_products(table, F.col("vec_id") % 4 == 0, k=5).collect())
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    assert same(table.unionByName(table).unionByName(table.where("vec_id < 20"))) == same(table)
+
+
 def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [3]), (1, [2]), (2, [4])], "vec_id long, vector array<long>")
     rows = knn_join.top_products(table, F.col("vec_id") == 0).collect()

@@ -68,6 +68,14 @@ def test_rows_without_an_id_are_counted(spark, path):
         assert spark.read.parquet(cache).count() == 3
 
 
+def test_repeated_rows_are_encoded_once(spark, path):
+    rows = [(1, "always repeated")] * 3 + [(2, "also alone")] * 2 + [(3, "also alone"), (None, None), (None, None)]
+    cache = work_dir(spark, "test-counts")
+    got = token_counts.count_tokens(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), path, cache).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes) for r in got) == [(0, 0)] * 2 + [(1, 15)] * 3 + [(2, 10)] * 2 + [(3, 10)]
+    assert spark.read.parquet(cache).count() == 3
+
+
 def test_variable_length_code_round_trip():
     values = np.array([0, 255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1, 7], dtype=np.uint32)
     for n in range(len(values) + 1):
