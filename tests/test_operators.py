@@ -205,6 +205,16 @@ def test_exact_knn_with_a_large_group_of_copies(spark):
         assert [n for _, n in sorted(got[int(s)])] == ids[order].tolist()
 
 
+def test_exact_knn_shuffles_no_pairs(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(60)]
+    found = neighbours.exact_knn(spark.createDataFrame(rows, "sample_id bigint, vec array<double>"), k=5, bucket_size=20)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # Blocks of vectors meet where they are read; only each vector's nearest ones are dealt out.
+    assert "CartesianProduct" in plan and plan.count("Exchange") == 1
+    assert found.count() == 300
+
+
 def test_tiles_decode_to_the_mosaic(spark):
     from tensortables.functions import png
 
