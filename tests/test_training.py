@@ -1,7 +1,9 @@
 """Training: the loss falls, and a resumed run equals an uninterrupted one."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from tensortables.functions import noise
 from tensortables.operators import training
 
 
@@ -21,3 +23,9 @@ def test_resumed_run_equals_an_uninterrupted_one(spark, tmp_path):
     resumed = training.train(tensors, parts, cfg=config(3), state=state).collect()
     assert [(r.epoch, r.loss, r.lr) for r in resumed] == [(r.epoch, r.loss, r.lr) for r in expected[1:]]
     assert expected[2].loss < expected[0].loss
+
+
+def test_draws_in_numpy_equal_those_in_sql(spark):
+    ids = spark.range(-2, 3).select("id", noise.key_hash(42, "eps", F.col("id")).alias("key"), noise.normal_like(F.sequence(F.lit(1), F.lit(500)), 42, "eps", F.col("id")).alias("drawn"))
+    for row in ids.collect():
+        assert np.allclose(noise.normals(row.key, 500), row.drawn, rtol=1e-12, atol=1e-12)
