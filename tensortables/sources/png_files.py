@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import arrays, png
+from ..functions import arrays, arrow, png
 from .file_sink import write_files
 
 
@@ -47,14 +47,15 @@ def encode_pixel_rows(rows: DataFrame, id_col: str, prefix: str = "") -> DataFra
 
 def _tensor_pixel_batches(batches):
     for batch in batches:
-        cols = batch.to_pydict()
+        # Values are read in place: as Python numbers they would take many times the memory.
+        offsets, values = arrow.list_values(batch.column("data"))
         encoded = []
-        for h, w, data in zip(cols["height"], cols["width"], cols["data"]):
-            v = np.asarray(data, dtype=np.float64)
+        for h, w, start, stop in zip(batch.column("height").to_pylist(), batch.column("width").to_pylist(), offsets, offsets[1:]):
+            v = values[start:stop].astype(np.float64)
             b = np.floor(np.clip((v + 1.0) / 2.0, 0.0, 1.0) * 255.0 + 0.5).astype(np.uint8)
             encoded.append(png.encode_rgb(b.reshape(h, w, 3)))
         yield pa.RecordBatch.from_arrays(
-            [pa.array(cols["tensor_id"], pa.int64()), pa.array(cols["file_name"], pa.string()), pa.array(encoded, pa.binary())],
+            [batch.column("tensor_id"), batch.column("file_name"), pa.array(encoded, pa.binary())],
             names=["tensor_id", "file_name", "png"],
         )
 
