@@ -35,6 +35,13 @@ def step_encodings(steps: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate([np.sin(angles), np.cos(angles)], axis=1)
 
 
+def _times(patches: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+    """All patches times a matrix in one product, not in one per image."""
+    out = np.empty((*patches.shape[:-1], matrix.shape[1])) if out is None else out
+    np.matmul(patches.reshape(-1, patches.shape[-1]), matrix, out=out.reshape(-1, matrix.shape[1]))
+    return out
+
+
 class BottleneckNetwork:
     """The network's layers by name, each a matrix of doubles."""
 
@@ -44,15 +51,23 @@ class BottleneckNetwork:
             raise ValueError(f"the network has no layer {', '.join(sorted(missing))}")
         self.layers = {name: np.asarray(layers[name], dtype=np.float64) for name in LAYERS}
 
-    def bottleneck(self, patches: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    def bottleneck(self, patches: np.ndarray, steps: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
         """``h`` of every patch; ``steps`` has one step per image, or a single one for all."""
         w = self.layers
-        timed = step_encodings(steps, w["time"].shape[1]) @ w["time"].T
-        return np.maximum(patches @ w["encode"].T + w["encode_bias"][:, 0] + timed[:, None, :], 0.0)
+        timed = step_encodings(steps, w["time"].shape[1]) @ w["time"].T + w["encode_bias"][:, 0]
+        h = _times(patches, w["encode"].T, out)
+        h += timed[:, None, :]
+        return np.maximum(h, 0.0, out=h)
 
     def predict(self, patches: np.ndarray, bottleneck: np.ndarray) -> np.ndarray:
         """The predicted noise of every patch from its bottleneck."""
-        return patches + bottleneck @ self.layers["decode"].T + self.layers["decode_bias"][:, 0]
+        return patches + self.correction(bottleneck)
+
+    def correction(self, bottleneck: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
+        """What the predicted noise of every patch differs by from the patch."""
+        differs = _times(bottleneck, self.layers["decode"].T, out)
+        differs += self.layers["decode_bias"][:, 0]
+        return differs
 
     def loss_and_gradients(self, patches: np.ndarray, steps: np.ndarray, noise: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
         """Mean squared error over all elements, and its gradient for every layer."""

@@ -13,6 +13,7 @@ one standard normal value.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import Column
@@ -71,3 +72,22 @@ def normals(key: int, n: int) -> np.ndarray:
     h ^= h >> np.uint64(32)
     u1, u2 = (((part.astype(np.float64)) + 0.5) / TWO_POW_32 for part in (h >> np.uint64(32), h & np.uint64(0xFFFFFFFF)))
     return np.sqrt(-2.0 * np.log(u1)) * np.cos(2.0 * math.pi * u2)
+
+
+#: Drawn values that are held at a time; they and the images they belong to stay near the processor.
+DRAWN_VALUES = 1 << 18
+
+
+def noise_blocks(draws: list[np.random.Generator], shape: tuple[int, ...], steps: int) -> Iterator[np.ndarray]:
+    """Standard normals for ``steps`` steps, some steps at a time: images, steps, then ``shape``.
+
+    Each generator gives the same values as if it were asked at every step. The memory is
+    used again, so a block holds until the next one is asked for and may be changed till then.
+    """
+    at_once = max(1, min(steps, DRAWN_VALUES // (len(draws) * math.prod(shape))))
+    drawn = np.empty((len(draws), at_once, *shape))
+    for done in range(0, steps, at_once):
+        count = min(at_once, steps - done)
+        for generator, own in zip(draws, drawn):
+            generator.standard_normal(out=own[:count])
+        yield drawn[:, :count]

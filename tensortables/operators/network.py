@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from ..functions import arrow
 from ..functions.bottleneck import PATCH, BottleneckNetwork, flat_activation, to_images, to_patches
+from ..functions.noise import noise_blocks
 from ..functions.schedules import DEFAULT_STEPS, cosine_arrays
 from ..session import materialize
 from .partitioning import spread
 
 #: Numbers that one group of images may hold while a task works on it.
-GROUP_VALUES = 1 << 19
+GROUP_VALUES = 1 << 16
 NETWORK_SCHEMA = "layer string, n_out int, n_in int, values array<double>"
 
 
@@ -53,24 +54,28 @@ def reverse(network: BottleneckNetwork, x: np.ndarray, draws: list[np.random.Gen
     """Denoise patches from step ``first`` to ``last``: each step with the state it reads and its bottleneck.
 
     The state after the last step comes at the end, as step ``last - 1`` with no bottleneck.
+    All steps use the same memory: copy what is needed beyond its step.
     """
     beta, alpha_bar = cosine_arrays(DEFAULT_STEPS)
-    per_draw = max(1, GROUP_VALUES // x.size)
-    waiting = []
+    noise = (block[:, k] for block in noise_blocks(draws, x.shape[1:], first - max(last, 1) + 1) for k in range(block.shape[1]))
+    x, h, correction = x.copy(), None, None
     for t in range(first, last - 1, -1):
-        h = network.bottleneck(x, np.array([t]))
+        h = network.bottleneck(x, np.array([t]), h)
         yield t, x, h
         scale = beta[t] / np.sqrt(1 - alpha_bar[t]) if alpha_bar[t] < 1 else 0.0
-        x = (x - scale * network.predict(x, h)) / np.sqrt(1 - beta[t])
+        # The predicted noise is x and a correction, so both are scaled once.
+        correction = network.correction(h, correction)
+        correction *= -scale / np.sqrt(1 - beta[t])
+        x *= (1 - scale) / np.sqrt(1 - beta[t])
+        x += correction
         if t > 0:
-            if not waiting:
-                count = min(per_draw, t)
-                waiting = list(np.stack([g.standard_normal((count, *x.shape[1:])) for g in draws], axis=1))
-            x = x + np.sqrt(beta[t]) * waiting.pop(0)
+            added = next(noise)
+            added *= np.sqrt(beta[t])
+            x += added
     yield last - 1, x, None
 
 
-def _groups(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
+def groups(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
     """Row numbers of images of one size, few enough to work on together."""
     heights, widths = (batch.column(c).to_numpy() for c in ("height", "width"))
     for height, width in sorted(set(zip(heights.tolist(), widths.tolist()))):
@@ -96,7 +101,7 @@ def sample(requests: DataFrame, network: BottleneckNetwork) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for height, width, rows in _groups(batch):
+            for height, width, rows in groups(batch):
                 part = batch.take(pa.array(rows))
                 hooks = part.column("hook_step").to_numpy()
                 draws = [generator(seed) for seed in part.column("seed").to_pylist()]
@@ -104,7 +109,7 @@ def sample(requests: DataFrame, network: BottleneckNetwork) -> DataFrame:
                 seen, active = [None] * len(rows), [None] * len(rows)
                 for t, x, h in reverse(network, x, draws, DEFAULT_STEPS - 1, 0):
                     for i in np.flatnonzero(hooks == t) if t >= 0 else ():
-                        seen[i], active[i] = to_images(x[i : i + 1], height, width).ravel(), flat_activation(h[i : i + 1])[0]
+                        seen[i], active[i] = to_images(x[i : i + 1], height, width).flatten(), flat_activation(h[i : i + 1])[0].copy()
                 pixels = [image.tobytes() for image in to_bytes(to_images(x, height, width))]
                 columns = [part.column(c) for c in key] + [arrow.list_array(seen, pa.float64()), arrow.list_array(active, pa.float64()), pa.array(pixels)]
                 yield pa.RecordBatch.from_arrays(columns, names=[*key, "x_t", "activation", "pixels"])
@@ -126,7 +131,7 @@ def vary(tensors: DataFrame, network: BottleneckNetwork, start: int = 300, seed:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, alpha_bar = cosine_arrays(DEFAULT_STEPS)
         for batch in batches:
-            for height, width, rows in _groups(batch):
+            for height, width, rows in groups(batch):
                 part = batch.take(pa.array(rows))
                 draws = [generator(seed, i) for i in part.column("tensor_id").to_pylist()]
                 images = _images(part, height, width)
@@ -151,7 +156,7 @@ def errors(tensors: DataFrame, network: BottleneckNetwork, every: int = 10, seed
         _, alpha_bar = cosine_arrays(DEFAULT_STEPS)
         steps = range(0, DEFAULT_STEPS, every)
         for batch in batches:
-            for height, width, rows in _groups(batch):
+            for height, width, rows in groups(batch):
                 part = batch.take(pa.array(rows))
                 images = to_patches(_images(part, height, width))
                 noise = np.stack([generator(seed, i).standard_normal(images.shape[1:]) for i in part.column("tensor_id").to_pylist()])

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tensortables.functions import bottleneck
+from tensortables.functions.schedules import cosine_arrays
 from tensortables.operators import network, network_training
 from tensortables.plans import generation, jobs
 from tensortables.session import read_table
@@ -64,6 +65,23 @@ def test_activations_belong_to_the_state_they_come_with(spark, sf01, fitted):
     assert len({tuple(x) for x in by_request.values()}) == len(by_request)
 
 
+def test_each_step_is_worked_out_in_the_same_memory(fitted):
+    x = np.random.default_rng(2).standard_normal((3, 4, 48))
+    draws = lambda: [network.generator(seed) for seed in (5, 6, 7)]
+    states = [(t, state, state.copy(), h) for t, state, h in network.reverse(fitted, x, draws(), 9, 0)]
+    assert len({id(state) for _, state, _, _ in states}) == len({id(h) for *_, h in states[:-1]}) == 1
+    beta, alpha_bar = cosine_arrays(1000)
+    generators = draws()
+    for t, _, state, _ in states[:-1]:
+        assert np.allclose(state, x)
+        predicted = fitted.predict(x, fitted.bottleneck(x, np.array([t])))
+        scale = beta[t] / np.sqrt(1 - alpha_bar[t]) if alpha_bar[t] < 1 else 0.0
+        x = (x - scale * predicted) / np.sqrt(1 - beta[t])
+        if t > 0:
+            x += np.sqrt(beta[t]) * np.stack([g.standard_normal(x.shape[1:]) for g in generators])
+    assert np.allclose(states[-1][2], x)
+
+
 def test_impossible_requests_have_no_activation(spark, fitted):
     rows = [(1, 5, 8, 4, 999), (2, 5, 6, 4, 5), (3, 5, 0, 4, 5), (4, 5, 4, 4, 1000), (5, 5, None, 4, 5), (6, 5, 4, 4, -1)]
     got = network.sample(spark.createDataFrame(rows, "sample_id long, seed long, height int, width int, hook_step int"), fitted).collect()
