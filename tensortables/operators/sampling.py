@@ -22,8 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import arrow
+from ..functions.noise import noise_blocks
 from ..functions.schedules import COSINE_OFFSET, DEFAULT_STEPS, LINEAR_RANGE
 from .models import N_BUCKETS, affine_params
+from .network import groups
 from .partitioning import spread
 
 FRAME_SCHEMA = "sample_id bigint, t int, frame array<float>"
@@ -52,47 +54,49 @@ def _sampler(steps: int, kind: str, keep: tuple[int, ...], model=None):
     inv = 1 / np.sqrt(1 - beta)
     keep_set = set(keep)
 
+    def affine_states(x, gens, a, b):
+        """The states at the kept steps. As each step is affine, all steps in between add up in one product."""
+        bucket = np.minimum(N_BUCKETS - 1, N_BUCKETS * np.arange(steps) // steps)
+        factor, summand = (1 - coef * a[:, bucket]) * inv, -coef * inv * b[:, bucket]
+        t = steps - 1
+        for noise in noise_blocks(gens, x.shape[1:], steps - 1):
+            while noise.shape[1]:
+                last = max([k for k in keep_set if k <= t] + [t - noise.shape[1] + 1])
+                done = np.arange(t, last - 1, -1)
+                # What the steps after each of these multiply its result by.
+                later = np.cumprod(np.hstack([np.ones((len(x), 1)), factor[:, done[:0:-1]]]), axis=1)[:, ::-1]
+                x = x * (later[:, :1] * factor[:, t:t + 1]) + (later * summand[:, done]).sum(axis=1, keepdims=True)
+                x += ((later * np.sqrt(beta[done]))[:, None, :] @ noise[:, :len(done)])[:, 0]
+                yield last, x
+                noise, t = noise[:, len(done):], last - 1
+        yield 0, x * factor[:, :1] + summand[:, :1]
+
+    def model_states(x, gens, h, w):
+        noise = (block[:, k] for block in noise_blocks(gens, x.shape[1:], steps - 1) for k in range(block.shape[1]))
+        for t in range(steps - 1, -1, -1):
+            chw = x.reshape(len(x), h, w, 3).transpose(0, 3, 1, 2)
+            pred = model.predict(np.ascontiguousarray(chw), np.full(len(x), t, dtype=np.int64))
+            eps_hat = np.asarray(pred, dtype=np.float64).transpose(0, 2, 3, 1).reshape(len(x), -1)
+            x = (x - coef[t] * eps_hat) * inv[t]
+            if t > 0:
+                x += np.sqrt(beta[t]) * next(noise)
+            yield t, x
+
     def run(batches):
         for batch in batches:
             ids = batch.column("sample_id").to_numpy(zero_copy_only=False)
             seeds = batch.column("seed").to_numpy(zero_copy_only=False)
-            hs = batch.column("height").to_numpy(zero_copy_only=False)
-            ws = batch.column("width").to_numpy(zero_copy_only=False)
             if model is None:
                 s_off, scales = arrow.list_values(batch.column("scale"))
                 h_off, shifts = arrow.list_values(batch.column("shift"))
             out_id, out_t, frames = [], [], []
-            shapes = {}
-            for i in range(batch.num_rows):
-                shapes.setdefault((int(hs[i]), int(ws[i])), []).append(i)
-            for (h, w), rows in shapes.items():
-                rows = np.array(rows)
+            for h, w, rows in groups(batch):
                 if model is None:
                     a = np.stack([scales[s_off[i]:s_off[i + 1]] for i in rows]).astype(np.float64)
                     b = np.stack([shifts[h_off[i]:h_off[i + 1]] for i in rows]).astype(np.float64)
                 gens = [np.random.Generator(np.random.Philox(key=int(seeds[i]) & ((1 << 64) - 1))) for i in rows]
                 x = np.stack([g.standard_normal(h * w * 3) for g in gens])
-                n_el = h * w * 3
-                chunk = max(1, min(100, (1 << 20) // n_el))
-                z_block, z_at = None, 0
-                for t in range(steps - 1, -1, -1):
-                    k = min(N_BUCKETS - 1, (N_BUCKETS * t) // steps)
-                    if model is None:
-                        eps_hat = a[:, k:k + 1] * x + b[:, k:k + 1]
-                    else:
-                        chw = x.reshape(len(rows), h, w, 3).transpose(0, 3, 1, 2)
-                        pred = model.predict(np.ascontiguousarray(chw), np.full(len(rows), t, dtype=np.int64))
-                        eps_hat = np.asarray(pred, dtype=np.float64).transpose(0, 2, 3, 1).reshape(len(rows), -1)
-                    mu = (x - coef[t] * eps_hat) * inv[t]
-                    if t > 0:
-                        if z_block is None or z_at == z_block.shape[1]:
-                            take = min(chunk, t)
-                            z_block = np.stack([g.standard_normal((take, n_el)) for g in gens])
-                            z_at = 0
-                        x = mu + np.sqrt(beta[t]) * z_block[:, z_at]
-                        z_at += 1
-                    else:
-                        x = mu
+                for t, x in affine_states(x, gens, a, b) if model is None else model_states(x, gens, h, w):
                     if t in keep_set:
                         frame = np.clip((x + 1) / 2, 0.0, 1.0)
                         for j, i in enumerate(rows):

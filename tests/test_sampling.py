@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from tensortables.functions import noise
 from tensortables.operators import sampling
 
 
@@ -57,3 +58,19 @@ def test_request_for_an_unknown_model_is_an_error(spark):
     req = spark.createDataFrame([(1, 7002, 11, 2, 2), (2, 9999, 11, 2, 2)], "sample_id bigint, model_id bigint, seed bigint, height int, width int")
     with pytest.raises(Exception, match="no stored model 9999"):
         sampling.sample(req, _weights(spark), keep_steps=(0,), steps=5).collect()
+
+
+def test_noise_blocks_are_bounded_and_go_on_where_the_last_one_ended():
+    draws = lambda: [np.random.Generator(np.random.Philox(key=key)) for key in (1, 2, 3)]
+    shape, steps = (64, 48), 60
+    blocks = [block.copy() for block in noise.noise_blocks(draws(), shape, steps)]
+    assert len(blocks) > 1 and max(block.size for block in blocks) <= noise.DRAWN_VALUES
+    assert np.array_equal(np.concatenate(blocks, axis=1), np.stack([g.standard_normal((steps, *shape)) for g in draws()]))
+
+
+def test_frames_do_not_depend_on_which_other_steps_are_kept(spark):
+    """Steps between kept ones are added up together, so each way of splitting them must agree."""
+    req = spark.createDataFrame([(i, 7002, i, 8, 8) for i in range(400)], "sample_id bigint, model_id bigint, seed bigint, height int, width int").coalesce(1)
+    few, many = ({(r.sample_id, r.t): r.frame for r in sampling.sample(req, _weights(spark), keep_steps=keep, steps=30).collect()} for keep in ((0, 7), range(30)))
+    assert len(few) == 800 and len(many) == 12000
+    assert all(np.allclose(frame, many[key], atol=1e-6) for key, frame in few.items())
