@@ -12,6 +12,8 @@ All functions take patches of shape (images, patches, 48); ``to_patches`` and
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 PATCH = 4
@@ -31,8 +33,13 @@ def to_images(patches: np.ndarray, height: int, width: int) -> np.ndarray:
 
 def step_encodings(steps: np.ndarray, width: int) -> np.ndarray:
     """The encoding of each step: sines, then cosines, of ``t * 10000^(-2i / width)``."""
-    angles = np.asarray(steps, dtype=np.float64)[:, None] * 10000.0 ** (-2.0 * np.arange(width // 2) / width)
-    return np.concatenate([np.sin(angles), np.cos(angles)], axis=1)
+    return np.stack([_step_encoding(t, width) for t in np.asarray(steps).tolist()])
+
+
+@lru_cache(maxsize=1024)
+def _step_encoding(step: float, width: int) -> np.ndarray:
+    angles = float(step) * 10000.0 ** (-2.0 * np.arange(width // 2) / width)
+    return np.concatenate([np.sin(angles), np.cos(angles)])
 
 
 def _times(patches: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
@@ -42,6 +49,11 @@ def _times(patches: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = Non
     return out
 
 
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The outer products of both sides' patches, added up."""
+    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
+
+
 class BottleneckNetwork:
     """The network's layers by name, each a matrix of doubles."""
 
@@ -77,10 +89,10 @@ class BottleneckNetwork:
         inner = (out @ self.layers["decode"]) * (h > 0)
         per_image = inner.sum(axis=1)
         return float(np.mean(error**2)), {
-            "encode": np.einsum("npi,npj->ij", inner, patches, optimize=True),
+            "encode": _summed_products(inner, patches),
             "encode_bias": per_image.sum(axis=0)[:, None],
             "time": per_image.T @ step_encodings(steps, self.layers["time"].shape[1]),
-            "decode": np.einsum("npi,npj->ij", out, h, optimize=True),
+            "decode": _summed_products(out, h),
             "decode_bias": out.sum(axis=(0, 1))[:, None],
         }
 

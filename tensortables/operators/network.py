@@ -8,7 +8,7 @@ nor a repeated task changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,9 +40,23 @@ def as_table(spark: SparkSession, network: BottleneckNetwork) -> DataFrame:
     return spark.createDataFrame([(name, *w.shape, w.ravel().tolist()) for name, w in network.layers.items()], NETWORK_SCHEMA)
 
 
+def _key(seed: int, row: int) -> np.ndarray:
+    return np.array([k & (2**64 - 1) for k in (seed, row)]).astype(np.uint64)
+
+
 def generator(seed: int, row: int = 0) -> np.random.Generator:
     """Random draws that depend on a seed and a row's id, and nothing else."""
-    return np.random.Generator(np.random.Philox(key=[k & (2**64 - 1) for k in (seed, row)]))
+    return np.random.Generator(np.random.Philox(key=_key(seed, row)))
+
+
+def generators(seed: int, rows: Iterable[int]) -> Iterator[np.random.Generator]:
+    """``generator(seed, row)`` for each row in turn: one generator that is set anew, as making one takes longer than its use."""
+    shared = generator(seed)
+    state = shared.bit_generator.state
+    for row in rows:
+        state["state"]["key"] = _key(seed, row)
+        shared.bit_generator.state = state
+        yield shared
 
 
 def to_bytes(images: np.ndarray) -> np.ndarray:

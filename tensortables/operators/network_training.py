@@ -28,9 +28,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import arrow
 from ..functions.bottleneck import LAYERS, BottleneckNetwork, to_patches
 from ..functions.schedules import DEFAULT_STEPS, cosine_arrays
-from .network import generator
+from .network import generators
 
 #: Results of workers that are added up together.
 FAN_IN = 64
@@ -136,9 +137,10 @@ def _worker(state: TrainingState, plan: TrainingPlan, epoch: int):
         weights, mean, square = np.split(np.array(state.values), 3)
         updates, rows, losses, worker = state.updates, 0, [], None
         for ids, images, worker in _minibatches(batches, plan.batch_rows):
-            draws = [generator(plan.seed + epoch, i) for i in ids]
-            steps = np.array([g.integers(DEFAULT_STEPS) for g in draws])
-            noise = np.stack([g.standard_normal(images.shape[1:]) for g in draws])
+            steps, noise = np.empty(len(ids), dtype=np.int64), np.empty(images.shape)
+            for i, draws in enumerate(generators(plan.seed + epoch, ids)):
+                steps[i] = draws.integers(DEFAULT_STEPS)
+                draws.standard_normal(out=noise[i])
             kept = alpha_bar[steps][:, None, None]
             loss, gradients = _network(weights, plan.shapes).loss_and_gradients(np.sqrt(kept) * images + np.sqrt(1 - kept) * noise, steps, noise)
             gradient = np.concatenate([gradients[name].ravel() for name in plan.shapes])
@@ -159,16 +161,18 @@ def _worker(state: TrainingState, plan: TrainingPlan, epoch: int):
 def _minibatches(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[list[int], np.ndarray, int]]:
     """Ids and patches of ``size`` rows at a time, the last ones fewer, whatever the Arrow batches."""
     ids, images, worker = [], [], None
+    patches = lambda: to_patches(np.stack(images).astype(np.float64))
     for batch in batches:
-        for row in range(batch.num_rows):
-            height, width, worker = (batch.column(c)[row].as_py() for c in ("height", "width", "worker"))
-            ids.append(batch.column("tensor_id")[row].as_py())
-            images.append(batch.column("data")[row].values.to_numpy().reshape(height, width, 3))
+        heights, widths, workers, own = (batch.column(c).to_pylist() for c in ("height", "width", "worker", "tensor_id"))
+        offsets, values = arrow.list_values(batch.column("data"))
+        for row, (height, width, worker) in enumerate(zip(heights, widths, workers)):
+            ids.append(own[row])
+            images.append(values[offsets[row] : offsets[row + 1]].reshape(height, width, 3))
             if len(ids) == size:
-                yield ids, to_patches(np.stack(images).astype(np.float64)), worker
+                yield ids, patches(), worker
                 ids, images = [], []
     if ids:
-        yield ids, to_patches(np.stack(images).astype(np.float64)), worker
+        yield ids, patches(), worker
 
 
 def _save(folder: str, state: TrainingState) -> None:

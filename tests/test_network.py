@@ -82,6 +82,12 @@ def test_each_step_is_worked_out_in_the_same_memory(fitted):
     assert np.allclose(states[-1][2], x)
 
 
+def test_a_shared_generator_draws_as_one_made_for_each_row():
+    rows = [3, 0, 2**62, 3]
+    draw = lambda g: (int(g.integers(1000)), g.standard_normal(7).tolist())
+    assert [draw(g) for g in network.generators(42, rows)] == [draw(network.generator(42, row)) for row in rows]
+
+
 def test_impossible_requests_have_no_activation(spark, fitted):
     rows = [(1, 5, 8, 4, 999), (2, 5, 6, 4, 5), (3, 5, 0, 4, 5), (4, 5, 4, 4, 1000), (5, 5, None, 4, 5), (6, 5, 4, 4, -1)]
     got = network.sample(spark.createDataFrame(rows, "sample_id long, seed long, height int, width int, hook_step int"), fitted).collect()
