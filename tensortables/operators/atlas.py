@@ -61,13 +61,13 @@ def atlas_layout(points: DataFrame, margin: int = DEFAULT_MARGIN, scale: float =
     )
 
 
-_PIXEL_SCHEMA = "cx int, cy int, sample_id bigint, r int, g int, b int"
+_PIXEL_SCHEMA = "cx int, cy int, sample_id bigint, rgb int"
 
 
 def _emit_pixels(batches):
     for batch in batches:
         cols = batch.to_pydict()
-        out_cx, out_cy, out_id, out_r, out_g, out_b = [], [], [], [], [], []
+        out_cx, out_cy, out_id, out_rgb = [], [], [], []
         for sid, x0, y0, w, h, cw, ch, pixels in zip(
             cols["sample_id"], cols["x"], cols["y"], cols["width"], cols["height"],
             cols["canvas_width"], cols["canvas_height"], cols["pixels"],
@@ -84,14 +84,11 @@ def _emit_pixels(batches):
             out_cx.append(cx[inside].astype(np.int32))
             out_cy.append(cy[inside].astype(np.int32))
             out_id.append(np.full(int(inside.sum()), sid, dtype=np.int64))
-            sel = img[inside]
-            out_r.append(sel[:, 0].astype(np.int32))
-            out_g.append(sel[:, 1].astype(np.int32))
-            out_b.append(sel[:, 2].astype(np.int32))
+            out_rgb.append(img[inside].astype(np.int32) @ np.array([1 << 16, 1 << 8, 1], dtype=np.int32))
         if out_cx:
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(v)) for v in (out_cx, out_cy, out_id, out_r, out_g, out_b)],
-                names=["cx", "cy", "sample_id", "r", "g", "b"],
+                [pa.array(np.concatenate(v)) for v in (out_cx, out_cy, out_id, out_rgb)],
+                names=["cx", "cy", "sample_id", "rgb"],
             )
 
 
@@ -101,8 +98,10 @@ def atlas_mosaic(layout: DataFrame, samples: DataFrame) -> DataFrame:
     exploded = placed.select("sample_id", "x", "y", "width", "height", "canvas_width", "canvas_height", "pixels").mapInArrow(
         _emit_pixels, _PIXEL_SCHEMA
     )
-    top = exploded.groupBy("cx", "cy").agg(F.max_by(F.struct("sample_id", "r", "g", "b"), "sample_id").alias("p"))
-    return top.select("cx", "cy", F.col("p.sample_id").alias("sample_id"), F.col("p.r").alias("r"), F.col("p.g").alias("g"), F.col("p.b").alias("b"))
+    # Plain numbers are aggregated by hash; a struct per pixel would make Spark sort all pixels.
+    top = exploded.groupBy("cx", "cy").agg(F.max("sample_id").alias("sample_id"), F.max_by("rgb", "sample_id").alias("rgb"))
+    channel = lambda shift: F.shiftright("rgb", shift).bitwiseAND(F.lit(255))
+    return top.select("cx", "cy", "sample_id", channel(16).alias("r"), channel(8).alias("g"), channel(0).alias("b"))
 
 
 def _tile_painter(side: int):

@@ -102,6 +102,16 @@ def test_mosaic_later_sample_covers_earlier(spark):
     assert len(m) == 16 + 16 - 2
 
 
+def test_mosaic_does_not_sort_pixels(spark, capsys):
+    layout = spark.createDataFrame([(1, 0, 0, 20, 20)], "sample_id bigint, x int, y int, canvas_width int, canvas_height int")
+    samples = spark.createDataFrame([(1, 1, 1, bytes([255, 0, 254]))], "sample_id bigint, height int, width int, pixels binary")
+    mosaic = atlas.atlas_mosaic(layout, samples)
+    assert mosaic.collect() == [(0, 0, 1, 255, 0, 254)]
+    mosaic.explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
 def test_quality_report_counts_each_row_once(spark):
     t0 = dt.datetime(2022, 1, 1)
     good = [0.0] * 48
