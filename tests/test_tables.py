@@ -8,6 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tensortables.functions import png
+from tensortables.operators import images
+from tensortables.plans import ingest
 from tensortables.sources import png_files, tables
 from tensortables.sources import tensors as tensor_store
 
@@ -73,3 +75,20 @@ def test_tensor_previews_round_trip_bytes(spark):
     assert list(got) == [1]
     img = png.decode(bytes(got[1]))
     assert png.stored_to_rgb(img.pixels).reshape(-1).tolist() == p.tolist()
+
+
+@pytest.mark.parametrize("build", [ingest.materialize_tensors])
+def test_tensor_table_takes_far_less_disk_than_its_values(spark, tmp_path, build):
+    """Neighbouring rows of a picture are much alike, which the stored form makes use of without losing a value."""
+    rng = np.random.default_rng(5)
+    # Made-up pictures of 12 x 10 random pixels.
+    files = [(f"file:/made-up/{i}.png", png.encode_rgb(rng.integers(0, 256, (12, 10, 3), dtype=np.uint8))) for i in range(24)]
+    listing = spark.createDataFrame(files, "path string, content binary")
+    table = build(spark, listing, str(tmp_path / "tensors"), 128)
+    assert table.dtypes == [("origin", "string"), ("height", "int"), ("width", "int"), ("channels", "int"), ("data", "array<float>")]
+    expected = {r.origin: tuple(r) for r in images.preprocess_images(listing, 128).collect()}
+    assert {r.origin: tuple(r) for r in table.collect()} == expected and len(expected) == len(files)
+    assert {r.origin: tuple(r) for r in tensor_store.read_tensor_table(spark, str(tmp_path / "tensors")).collect()} == expected
+    tables.write_version(images.preprocess_images(listing, 128), str(tmp_path / "values"))
+    disk = {name: sum(p.stat().st_size for p in (tmp_path / name).rglob("*.parquet")) for name in ("tensors", "values")}
+    assert disk["tensors"] < 0.6 * disk["values"]
