@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.cleaning import visible_files
-from ..operators.images import DEFAULT_SIDE, preprocess_decoded
+from ..operators.images import DEFAULT_SIDE, preprocess_decoded, tensor_rows
 from . import tables
 from .file_sink import write_files
 from .images import read_with_image_source
@@ -59,7 +59,8 @@ def ingest_scans(files: DataFrame, target: str, working_folder: str, side: int =
     """
     spark = files.sparkSession
     tables.limit_reader_batch(spark, side * side * 3)
-    tensors = spark.read.parquet(tables.write_version(preprocess_decoded(decode_files(files, working_folder), side), f"{target.rstrip('/')}/tensors"))
+    images = preprocess_decoded(decode_files(files, working_folder), side, as_stored=True)
+    tensors = tensor_rows(spark.read.parquet(tables.write_version(images, f"{target.rstrip('/')}/tensors")))
     size = F.coalesce(F.length("content"), F.lit(0)).cast("long")
     rest = visible_files(files).select("path", size.alias("length")).join(tensors.select(F.col("origin").alias("path")), "path", "left_anti")
     set_aside = rest.withColumn("reason", F.when(F.col("length") == 0, "empty").otherwise("undecodable"))

@@ -77,7 +77,11 @@ def test_tensor_previews_round_trip_bytes(spark):
     assert png.stored_to_rgb(img.pixels).reshape(-1).tolist() == p.tolist()
 
 
-@pytest.mark.parametrize("build", [ingest.materialize_tensors])
+def _prepared(spark, listing, target, side):
+    return ingest.prepare_training_set(listing, os.path.dirname(target), side)
+
+
+@pytest.mark.parametrize("build", [ingest.materialize_tensors, _prepared])
 def test_tensor_table_takes_far_less_disk_than_its_values(spark, tmp_path, build):
     """Neighbouring rows of a picture are much alike, which the stored form makes use of without losing a value."""
     rng = np.random.default_rng(5)
