@@ -84,3 +84,17 @@ def test_coverage_of_equal_and_small_sets(spark):
     assert sorted(tuple(r) for r in image_sets.coverage(generated, training).collect()) == [(1, 6, 6, 1.0, 1.0), (2, 3, 6, 0.0, None)]
     assert sorted(tuple(r) for r in image_sets.coverage(generated, training.limit(0)).collect()) == [(1, 6, 0, None, None), (2, 3, 0, None, None)]
     assert image_sets.coverage(generated.limit(0), training).count() == 0
+
+
+def test_far_images_are_told_apart_by_their_outlines():
+    """Comparing all values of every pair takes many times as long."""
+    rng = np.random.default_rng(3)
+    # Made-up images: two dark sets and a bright one.
+    dark, other, bright = (image_sets._images(rng.integers(low, low + 40, (300, 192), dtype=np.uint8)) for low in (0, 10, 200))
+    table = np.square(dark.values[:, None] - other.values).sum(axis=2)
+    reach = np.sort(table, axis=1)[:, 3].astype(float)
+    their_reach = np.where(np.arange(300) % 50 == 0, table.mean(), np.nan)
+    for limit, theirs in ((reach[:, None], None), (np.fmax(reach[:, None], their_reach), their_reach)):
+        pairs = {(int(i), int(j), float(d)) for part in image_sets._within(dark, other, reach, theirs) for i, j, d in zip(*part)}
+        assert pairs == {(int(i), int(j), float(table[i, j])) for i, j in zip(*np.nonzero(table <= limit))}
+    assert list(image_sets._within(dark._replace(values=None), bright._replace(values=None), reach)) == []
