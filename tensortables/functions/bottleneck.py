@@ -75,10 +75,10 @@ class BottleneckNetwork:
         """The predicted noise of every patch from its bottleneck."""
         return patches + self.correction(bottleneck)
 
-    def correction(self, bottleneck: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
-        """What the predicted noise of every patch differs by from the patch."""
-        differs = _times(bottleneck, self.layers["decode"].T, out)
-        differs += self.layers["decode_bias"][:, 0]
+    def correction(self, bottleneck: np.ndarray, out: np.ndarray | None = None, scale: float = 1.0) -> np.ndarray:
+        """What the predicted noise of every patch differs by from the patch, times ``scale``."""
+        differs = _times(bottleneck, self.layers["decode"].T * scale, out)
+        differs += self.layers["decode_bias"][:, 0] * scale
         return differs
 
     def loss_and_gradients(self, patches: np.ndarray, steps: np.ndarray, noise: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:

@@ -78,8 +78,7 @@ def reverse(network: BottleneckNetwork, x: np.ndarray, draws: list[np.random.Gen
         yield t, x, h
         scale = beta[t] / np.sqrt(1 - alpha_bar[t]) if alpha_bar[t] < 1 else 0.0
         # The predicted noise is x and a correction, so both are scaled once.
-        correction = network.correction(h, correction)
-        correction *= -scale / np.sqrt(1 - beta[t])
+        correction = network.correction(h, correction, -scale / np.sqrt(1 - beta[t]))
         x *= (1 - scale) / np.sqrt(1 - beta[t])
         x += correction
         if t > 0:

@@ -138,3 +138,12 @@ def test_training_beats_the_affine_fit_and_resumes_exactly(spark, sf01, data_roo
     assert error(whole) < min(affine, error(start))
     with pytest.raises(ValueError, match="no rows"):
         network_training.train(spark.createDataFrame([], TENSORS), start, str(tmp_path / "none"), plan(1))
+
+
+def test_correction_is_scaled_with_the_layers():
+    """Scaling the small layers spares a pass over all patches at every step."""
+    rng = np.random.default_rng(2)
+    shapes = {"encode": (16, 48), "encode_bias": (16, 1), "time": (16, 8), "decode": (48, 16), "decode_bias": (48, 1)}
+    network = bottleneck.BottleneckNetwork({name: rng.standard_normal(shape) for name, shape in shapes.items()})
+    h = rng.random((3, 4, 16))
+    assert np.allclose(network.correction(h, scale=-0.3), -0.3 * (network.predict(np.zeros((3, 4, 48)), h)), atol=1e-12)
