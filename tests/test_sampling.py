@@ -1,10 +1,14 @@
 """Sampling: repeatable per seed, independent of partitioning, frames in [0, 1]."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from tensortables.functions import noise
 from tensortables.operators import sampling
+from tensortables.plans import generation
+from tensortables.session import local_path
 
 
 def _weights(spark):
@@ -74,3 +78,18 @@ def test_frames_do_not_depend_on_which_other_steps_are_kept(spark):
     few, many = ({(r.sample_id, r.t): r.frame for r in sampling.sample(req, _weights(spark), keep_steps=keep, steps=30).collect()} for keep in ((0, 7), range(30)))
     assert len(few) == 800 and len(many) == 12000
     assert all(np.allclose(frame, many[key], atol=1e-6) for key, frame in few.items())
+
+
+def test_every_sample_becomes_a_file_in_fewer_tasks_than_sampling_takes(spark, tmp_path):
+    slots = spark.sparkContext.defaultParallelism
+    count = 64 * 2 * slots + 1
+    requests = spark.range(count).selectExpr("id AS sample_id", "7002L AS model_id", "id AS seed", "2 AS height", "3 AS width")
+    requests.write.parquet(f"{tmp_path}/generated_samples.parquet")
+    _weights(spark).write.parquet(f"{tmp_path}/model_weights.parquet")
+    written = lambda: set(Path(local_path(spark.sparkContext.getCheckpointDir())).glob("tensortables/generated-images-*"))
+    before = written()
+    images = generation.generate_images(spark, str(tmp_path))
+    (folder,) = written() - before
+    assert {p.name: p.read_bytes() for p in folder.iterdir()} == {r.file_name: bytes(r.png) for r in images.collect()}
+    assert images.count() == count
+    assert images.rdd.getNumPartitions() < 2 * slots
